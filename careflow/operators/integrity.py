@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from careflow.functions.text import fold_case_and_accents, prefix
 from careflow.session import ship_package
@@ -224,8 +223,10 @@ def batch_violations(
     is ``(column, parent_keys)``. All three are aggregates over per-value
     counts, so one job of small results answers each.
     """
-    null_rows = batch.where(F.greatest(*[F.col(c).isNull() for c in required], F.lit(False))
-                            if len(required) > 1 else F.col(required[0]).isNull())
+    any_null = F.lit(False)
+    for c in required:
+        any_null = any_null | F.col(c).isNull()
+    null_rows = batch.where(any_null)
     per_key = (
         batch.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
@@ -249,5 +250,3 @@ def batch_violations(
         "fk_violations": int(fk_total),
     }
 
-
-EMPTY_KEYS = T.StructType([T.StructField("key", T.LongType(), True)])

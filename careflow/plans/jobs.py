@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from careflow import schemas
 from careflow.operators import changes, counts, hierarchy, integrity, ledger, stats
-from careflow.plans import reports
+from careflow.operators.generate import generate_visits as generate_visit_rows
+from careflow.plans import legacy, load as loading, reports
 from careflow.session import work_dir
 from careflow.sources.store import TableStore
 from careflow.sources.tables import load, load_tables, table_path
@@ -291,3 +292,33 @@ def medications_apply_updates(spark: SparkSession, root: str) -> DataFrame:
     _append_changes(store, changes.audit_feed(t["medications"], t["dosage_updates"]))
     return merged
 
+
+
+# Loading, snapshots and the legacy script -------------------------------------
+
+def base_tables_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the seven raw base tables into empty typed tables without checks."""
+    return loading.load_base_tables(spark, root, new_store(spark, "base-load"))
+
+
+def checked_base_load(spark: SparkSession, root: str, foreign_key_checks: bool = True) -> DataFrame:
+    """Load the base tables parent-first; each batch is appended whole or refused whole."""
+    return loading.checked_load(spark, root, new_store(spark, "checked-load"), foreign_key_checks)
+
+
+def derived_snapshots_build(spark: SparkSession, root: str) -> DataFrame:
+    """Load the base tables, then store the seven derived snapshot tables and count them."""
+    store = new_store(spark, "snapshots")
+    loading.load_base_tables(spark, root, store).collect()
+    return loading.build_snapshots(spark, store)
+
+
+def legacy_script_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every step of the legacy script, end to end, with one log row per step."""
+    return legacy.run_legacy_script(spark, root)
+
+
+def generate_visits(spark: SparkSession, root: str, n: int = 10, seed: int = 0,
+                    start_date: dt.date | None = None) -> DataFrame:
+    """``n`` reproducible random visits for patients drawn from the patients table."""
+    return generate_visit_rows(spark, load(spark, root, "patients"), n=n, seed=seed, start_date=start_date)

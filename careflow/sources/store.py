@@ -33,7 +33,7 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def create_table(self, name: str, schema: T.StructType, if_absent: bool = True) -> None:
         """Create an empty typed table; with ``if_absent`` an existing one is kept."""
