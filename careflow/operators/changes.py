@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,7 +141,10 @@ def audit_feed(medications: DataFrame, updates: DataFrame, partitions: int | Non
         F.col("dosage").cast("int").alias("value"), F.lit(None).cast("string").alias("name"),
     )
     order = [F.col("medication_id").asc(), F.col("kind").asc(), F.col("seq").asc()]
-    events = stock.unionByName(ups).repartitionByRange(n_parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ordered = stock.unionByName(ups).repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ordered.persist(StorageLevel.MEMORY_AND_DISK)
+    events = ordered.checkpoint(eager=True)
+    ordered.unpersist()
 
     def boundaries(batches):
         first = last = None

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +38,14 @@ def dense_index(df: DataFrame, column: str) -> DataFrame:
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
     ordered = values.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), column) \
         .sortWithinPartitions(column)
-    tagged = ordered.select(
+    numbered = ordered.select(
         column,
         F.shiftright(F.monotonically_increasing_id(), 33).alias("_part"),
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"),
-    ).checkpoint(eager=True)
+    )
+    numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = numbered.checkpoint(eager=True)
+    numbered.unpersist()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -6,9 +6,9 @@ frontier of the last level meets the whole table on ``parent == id``. That
 takes one join per level, so the cost grows with depth and table size, never
 with the square of either.
 
-Each frontier is checkpointed to the shared checkpoint folder, which keeps
-lineage flat and lets a lost executor recompute only one level. Its row
-count, needed anyway to stop, also decides the join: a frontier under
+Each level is written to a table in the shared checkpoint folder, which
+keeps lineage flat and lets a lost executor recompute only one level. Its
+row count, needed anyway to stop, also decides the join: a frontier under
 ``broadcast_rows`` keys is broadcast, so the big side is scanned in place
 with no shuffle and no skew from a parent with many children; a larger
 frontier goes through a shuffle join whose skewed partitions adaptive
@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from careflow.session import checkpoint_root
+from careflow.session import work_dir
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -36,38 +37,33 @@ def _descend(
     parent_col: str,
     max_depth: int | None,
     broadcast_rows: int,
-) -> list[DataFrame]:
-    """Frontiers from ``seeds`` (level 1) downwards, each with a ``level`` column."""
-    checkpoint_root(nodes.sparkSession)
+) -> DataFrame:
+    """Rows reached from ``seeds`` (level 1) downwards, with a ``level`` column.
+
+    Each level is written once as ``level=L`` of a Parquet table in a fresh
+    folder below the checkpoint root and read back for the next join, which
+    keeps lineage one level deep; the result is one scan of that table.
+    """
+    spark = nodes.sparkSession
+    folder = work_dir(spark, "levels")
     children = nodes.where(F.col(parent_col).isNotNull())
-    frontier = seeds.withColumn("level", F.lit(1)).checkpoint(eager=True)
-    levels = []
+    frontier = seeds
     level = 1
     while True:
+        frontier.write.parquet(f"{folder}/level={level}")
+        frontier = spark.read.schema(nodes.schema).parquet(f"{folder}/level={level}")
         size = frontier.count()
         if size == 0:
-            return levels
+            break
         if max_depth is not None and level > max_depth:
             raise DepthExceeded(f"a row lies below level {max_depth}")
-        levels.append(frontier)
         keys = frontier.select(F.col(id_col).alias("_parent"))
         if size <= broadcast_rows:
             keys = F.broadcast(keys)
         level += 1
-        frontier = (
-            children.join(keys, F.col(parent_col) == F.col("_parent"), "left_semi")
-            .withColumn("level", F.lit(level))
-            .checkpoint(eager=True)
-        )
-
-
-def _union(frames: list[DataFrame], like: DataFrame) -> DataFrame:
-    if not frames:
-        return like.withColumn("level", F.lit(1)).limit(0)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        frontier = children.join(keys, F.col(parent_col) == F.col("_parent"), "left_semi")
+    schema = T.StructType(nodes.schema.fields + [T.StructField("level", T.IntegerType())])
+    return spark.read.schema(schema).parquet(folder).where(F.col("level") < F.lit(level))
 
 
 def hierarchy_levels(
@@ -85,8 +81,7 @@ def hierarchy_levels(
     unique for every reached row to appear once.
     """
     roots = nodes.where(F.col(parent_col).isNull())
-    frames = _descend(nodes, roots, id_col, parent_col, max_depth, broadcast_rows)
-    return _union(frames, nodes).withColumn("level", F.col("level").cast("int"))
+    return _descend(nodes, roots, id_col, parent_col, max_depth, broadcast_rows)
 
 
 def hierarchy_unreachable(
@@ -106,10 +101,8 @@ def hierarchy_unreachable(
     """
     ids = nodes.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull())
     broken = nodes.where(F.col(parent_col).isNotNull()).join(ids, F.col(parent_col) == F.col("_id"), "left_anti")
-    below_missing = _union(_descend(nodes, broken, id_col, parent_col, None, broadcast_rows), nodes)
-    reached = _union(
-        _descend(nodes, nodes.where(F.col(parent_col).isNull()), id_col, parent_col, None, broadcast_rows), nodes
-    )
+    below_missing = _descend(nodes, broken.select(nodes.columns), id_col, parent_col, None, broadcast_rows)
+    reached = _descend(nodes, nodes.where(F.col(parent_col).isNull()), id_col, parent_col, None, broadcast_rows)
     missing = below_missing.select(id_col, parent_col, F.lit("missing_supervisor").alias("reason"))
     settled = reached.select(id_col).unionByName(below_missing.select(id_col))
     cycles = nodes.join(settled, id_col, "left_anti").select(id_col, parent_col, F.lit("cycle").alias("reason"))
