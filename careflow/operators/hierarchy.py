@@ -38,20 +38,24 @@ def _descend(
     max_depth: int | None,
     broadcast_rows: int,
 ) -> DataFrame:
-    """Rows reached from ``seeds`` (level 1) downwards, with a ``level`` column.
+    """``(id, level)`` of the rows reached from ``seeds`` (level 1) downwards.
 
-    Each level is written once as ``level=L`` of a Parquet table in a fresh
-    folder below the checkpoint root and read back for the next join, which
-    keeps lineage one level deep; the result is one scan of that table.
+    Only the two pointer columns take part in the walk, so every level scans
+    and writes two columns. Each level is written once as ``level=L`` of a
+    Parquet table in a fresh folder below the checkpoint root and read back
+    for the next join, which keeps lineage one level deep; the result is one
+    scan of that table.
     """
     spark = nodes.sparkSession
     folder = work_dir(spark, "levels")
-    children = nodes.where(F.col(parent_col).isNotNull())
-    frontier = seeds
+    edges = nodes.select(id_col, parent_col)
+    children = edges.where(F.col(parent_col).isNotNull())
+    schema = edges.schema
+    frontier = seeds.select(id_col, parent_col)
     level = 1
     while True:
         frontier.write.parquet(f"{folder}/level={level}")
-        frontier = spark.read.schema(nodes.schema).parquet(f"{folder}/level={level}")
+        frontier = spark.read.schema(schema).parquet(f"{folder}/level={level}")
         size = frontier.count()
         if size == 0:
             break
@@ -62,8 +66,8 @@ def _descend(
             keys = F.broadcast(keys)
         level += 1
         frontier = children.join(keys, F.col(parent_col) == F.col("_parent"), "left_semi")
-    schema = T.StructType(nodes.schema.fields + [T.StructField("level", T.IntegerType())])
-    return spark.read.schema(schema).parquet(folder).where(F.col("level") < F.lit(level))
+    levels = T.StructType(schema.fields + [T.StructField("level", T.IntegerType())])
+    return spark.read.schema(levels).parquet(folder).where(F.col("level") < F.lit(level)).select(id_col, "level")
 
 
 def hierarchy_levels(
@@ -81,7 +85,9 @@ def hierarchy_levels(
     unique for every reached row to appear once.
     """
     roots = nodes.where(F.col(parent_col).isNull())
-    return _descend(nodes, roots, id_col, parent_col, max_depth, broadcast_rows)
+    levels = _descend(nodes, roots, id_col, parent_col, max_depth, broadcast_rows)
+    # Ids are unique, so this join adds the other columns to each reached row once.
+    return nodes.join(levels, id_col).select(*nodes.columns, "level")
 
 
 def hierarchy_unreachable(
@@ -103,9 +109,11 @@ def hierarchy_unreachable(
     broken = nodes.where(F.col(parent_col).isNotNull()).join(ids, F.col(parent_col) == F.col("_id"), "left_anti")
     below_missing = _descend(nodes, broken.select(nodes.columns), id_col, parent_col, None, broadcast_rows)
     reached = _descend(nodes, nodes.where(F.col(parent_col).isNull()), id_col, parent_col, None, broadcast_rows)
-    missing = below_missing.select(id_col, parent_col, F.lit("missing_supervisor").alias("reason"))
+    pointers = nodes.select(id_col, parent_col)
+    missing = pointers.join(below_missing.select(id_col), id_col, "left_semi").select(
+        id_col, parent_col, F.lit("missing_supervisor").alias("reason"))
     settled = reached.select(id_col).unionByName(below_missing.select(id_col))
-    cycles = nodes.join(settled, id_col, "left_anti").select(id_col, parent_col, F.lit("cycle").alias("reason"))
+    cycles = pointers.join(settled, id_col, "left_anti").select(id_col, parent_col, F.lit("cycle").alias("reason"))
     return missing.unionByName(cycles)
 
 

@@ -100,6 +100,11 @@ def room_nurse_roster_by_department(spark: SparkSession, root: str) -> DataFrame
     return reports.room_nurse_roster_by_department(t["departments"], t["rooms"], t["nurses"])
 
 
+def nurse_supervisors(spark: SparkSession, root: str) -> DataFrame:
+    """Each nurse with the name of the nurse who supervises them."""
+    return reports.nurse_supervisors(load(spark, root, "nurses"))
+
+
 def attach_namespace(spark: SparkSession, root: str, names=None) -> TableStore:
     """A namespace listing the Parquet tables of ``root`` in place, without copying."""
     store = new_store(spark, "namespace")

@@ -259,3 +259,27 @@ JOIN rooms ro ON pa.room_id = ro.room_id
 LEFT JOIN departments d ON ro.department_id = d.department_id
 LEFT JOIN visits v ON pa.patient_id = v.visit_id
 """
+
+
+def nurse_supervisors(nurses: DataFrame) -> DataFrame:
+    """Each nurse paired with the nurse who supervises them: one step of the hierarchy.
+
+    Nurses whose supervisor is NULL or no nurse give no row. The child side
+    is partitioned by supervisor, so adaptive execution splits the partition
+    of a supervisor with very many nurses.
+    """
+    c, s = nurses.alias("c"), nurses.alias("s")
+    return c.join(s, F.col("c.supervisor_id") == F.col("s.nurse_id")).select(
+        F.col("c.nurse_id"), F.col("c.last_name"), F.col("c.first_name"), F.col("c.department_id"),
+        F.col("s.nurse_id").alias("supervisor_id"), F.col("s.last_name").alias("supervisor_last_name"),
+        F.col("s.first_name").alias("supervisor_first_name"),
+        F.col("s.department_id").alias("supervisor_department_id"),
+    )
+
+
+NURSE_SUPERVISORS_SQL = """
+SELECT c.nurse_id, c.last_name, c.first_name, c.department_id,
+       s.nurse_id AS supervisor_id, s.last_name AS supervisor_last_name,
+       s.first_name AS supervisor_first_name, s.department_id AS supervisor_department_id
+FROM nurses c JOIN nurses s ON c.supervisor_id = s.nurse_id
+"""
