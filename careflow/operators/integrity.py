@@ -221,12 +221,12 @@ def batch_violations(
     (every copy counts) or is already stored. ``fk_violations``: rows whose
     non-NULL reference is no stored parent key; each entry of ``references``
     is ``(column, parent_keys)``. All three are aggregates over per-value
-    counts, so one job of small results answers each.
+    counts, run together as one job with one small row per count.
     """
     any_null = F.lit(False)
     for c in required:
         any_null = any_null | F.col(c).isNull()
-    null_rows = batch.where(any_null)
+    parts = [batch.where(any_null).agg(F.count(F.lit(1)).alias("n")).select(F.lit("null_violations").alias("kind"), "n")]
     per_key = (
         batch.where(F.col(key).isNotNull())
         .groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
@@ -238,15 +238,20 @@ def batch_violations(
         )
     else:
         per_key = per_key.withColumn("_stored", F.lit(False))
-    key_rows = per_key.where((F.col("_n") > 1) | F.col("_stored")).agg(F.sum("_n"))
-    fk_total = 0
+    parts.append(
+        per_key.where((F.col("_n") > 1) | F.col("_stored")).agg(F.sum("_n").alias("n"))
+        .select(F.lit("key_violations").alias("kind"), "n")
+    )
     if foreign_key_checks:
         for column, parent_keys in references:
             dangling = missing_references(batch, column, parent_keys, parent_keys.columns[0])
-            fk_total += dangling.agg(F.sum("row_count")).first()[0] or 0
-    return {
-        "null_violations": null_rows.count(),
-        "key_violations": key_rows.first()[0] or 0,
-        "fk_violations": int(fk_total),
-    }
+            parts.append(dangling.agg(F.sum("row_count").alias("n")).select(F.lit("fk_violations").alias("kind"), "n"))
+    # One job answers all counts: the aggregates run as stages of a single union.
+    found = {"null_violations": 0, "key_violations": 0, "fk_violations": 0}
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    for row in combined.collect():
+        found[row["kind"]] += int(row["n"] or 0)
+    return found
 

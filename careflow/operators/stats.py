@@ -56,44 +56,33 @@ SELECT CAST(ROUND(AVG(CAST(n AS DECIMAL(38,4))), 4) AS DOUBLE) AS avg_row_count
 
 
 def footer_row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``(table_name, table_rows)`` taken from Parquet footers, not from a scan.
+    """``(table_name, table_rows)`` from Parquet footer metadata, not from a scan.
 
-    The file list of every table is spread over the executors, and each task
-    reads only the footers of its files with pyarrow and adds up their row
-    counts. This is the catalog-statistics estimate of a table's size; for
-    Parquet it happens to be exact.
+    The counts are planned on Spark's second-generation Parquet source with
+    aggregate push-down, so each task reads only the row counts stored in
+    its files' footers and no column data (the plan shows ``PushedAggregation:
+    [COUNT(*)]``). Both settings apply only while these counts run; the one
+    small row per table is then returned as a DataFrame.
     """
-    from careflow.session import ship_package
-
-    ship_package(spark)
-    files = []
-    for name, path in paths.items():
-        for f in spark.read.parquet(path).inputFiles():
-            files.append((name, f))
-    if not files:
-        return spark.createDataFrame([], ROW_COUNT_SCHEMA)
-    listing = spark.createDataFrame(files, "table_name string, file string")
-
-    def count_footers(batches):
-        import pandas as pd
-        import pyarrow.parquet as pq
-
-        for pdf in batches:
-            rows = [pq.read_metadata(_local_path(f)).num_rows for f in pdf["file"]]
-            yield pd.DataFrame({"table_name": pdf["table_name"], "table_rows": pd.Series(rows, dtype="int64")})
-
-    per_file = listing.repartition(max(1, min(len(files), spark.sparkContext.defaultParallelism))).mapInPandas(
-        count_footers, "table_name string, table_rows long"
-    )
-    found = per_file.groupBy("table_name").agg(F.sum("table_rows").alias("table_rows"))
-    names = spark.createDataFrame([(n,) for n in paths], "table_name string")
-    return names.join(found, "table_name", "left").select(
-        "table_name", F.coalesce("table_rows", F.lit(0)).cast("long").alias("table_rows")
-    )
-
-
-def _local_path(uri: str) -> str:
-    return uri[len("file:"):] if uri.startswith("file:") else uri
+    overrides = {
+        "spark.sql.sources.useV1SourceList": ",".join(
+            name for name in spark.conf.get("spark.sql.sources.useV1SourceList").split(",")
+            if name.strip().lower() != "parquet"
+        ),
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+    previous = {key: spark.conf.get(key) for key in overrides}
+    try:
+        for key, value in overrides.items():
+            spark.conf.set(key, value)
+        rows = [
+            (name, spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n")).first()["n"])
+            for name, path in paths.items()
+        ]
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
 
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(

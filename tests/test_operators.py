@@ -119,3 +119,17 @@ def test_row_counts_and_mean(spark):
     assert {r["table_name"]: r["table_rows"] for r in rows.collect()} == {"a": 3, "b": 0, "c": 2}
     assert stats.avg_table_rows(rows).first()["avg_row_count"] == pytest.approx(1.6667)
     assert stats.avg_table_rows(stats.table_row_counts(spark, {})).first()["avg_row_count"] is None
+
+
+def test_footer_counts_equal_exact_counts(spark):
+    from careflow.sources.tables import table_path
+
+    from .conftest import data_dir
+
+    root = data_dir("odd")
+    names = ["patients", "visits", "departments"]
+    footer = {r["table_name"]: r["table_rows"] for r in
+              stats.footer_row_counts(spark, {n: table_path(root, n) for n in names}).collect()}
+    exact = {n: spark.read.parquet(table_path(root, n)).count() for n in names}
+    assert footer == exact
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
