@@ -87,7 +87,3 @@ class TableStore:
 
         names = self.table_names() if names is None else names
         return table_row_counts(self.spark, {n: self.table(n) for n in names})
-
-    def drop(self) -> None:
-        """Drop the database and every table this store created."""
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")

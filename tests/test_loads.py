@@ -45,6 +45,7 @@ def test_snapshot_stays_while_the_view_follows(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="careflow-store-"))
     for name, schema in schemas.BASE_TABLES.items():
         store.create_table(name, schema)
+    # A made-up patient, for the test only.
     store.append(from_rows(spark, [(1, "Novak", "Jan", "1980-05-10", "Male", 1)], schemas.PATIENTS), "patients")
     store.append(from_rows(spark, [(1, 101, 1)], schemas.ROOMS), "rooms")
     store.append(from_rows(spark, [(1, "Surgery")], schemas.DEPARTMENTS), "departments")
