@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from careflow.session import checkpoint_root, ship_package
+from careflow.session import checkpoint_root, partitions_for, ship_package
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("medication_id", T.LongType()),
@@ -129,7 +129,7 @@ def audit_feed(medications: DataFrame, updates: DataFrame, partitions: int | Non
     spark = medications.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or partitions_for(medications, updates)
     stock = medications.select(
         F.col("medication_id").cast("long").alias("medication_id"), F.lit(0).alias("kind"),
         F.lit(None).cast("long").alias("seq"), F.lit(None).cast("timestamp_ntz").alias("ts"),

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.session import checkpoint_root
+from careflow.session import checkpoint_root, partitions_for
 
 
 def random_int(row_id: Column, low: int, high: int, seed: int, salt: str) -> Column:
@@ -36,8 +36,7 @@ def dense_index(df: DataFrame, column: str) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    ordered = values.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), column) \
-        .sortWithinPartitions(column)
+    ordered = values.repartitionByRange(partitions_for(df), column).sortWithinPartitions(column)
     numbered = ordered.select(
         column,
         F.shiftright(F.monotonically_increasing_id(), 33).alias("_part"),

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "careflow") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on and the web UI off, sized for local runs."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -81,3 +81,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     sc._careflow_shipped = True
+
+
+# Rows per partition for the range-partitioned, ordered operators: a few
+# hundred MB of narrow rows, which fits comfortably in an executor.
+DEFAULT_ROWS_PER_PARTITION = 4_000_000
+
+
+def partitions_for(*frames, rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION) -> int:
+    """Partition count for a range shuffle of ``frames``: one per core at least,
+    more once a partition would exceed ``rows_per_partition`` rows.
+
+    Counting a Parquet scan reads only footers, so this costs one light job.
+    """
+    spark = frames[0].sparkSession
+    rows = sum(df.count() for df in frames)
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition))
