@@ -14,6 +14,7 @@ locks, so they are recorded as skipped.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from careflow.plans.load import build_snapshots, load_base_tables
 from careflow.session import work_dir
 from careflow.sources.store import TableStore
 
-STEP_SCHEMA = "step int, name string, status string, detail string, row_count bigint"
+STEP_SCHEMA = "step int, name string, status string, detail string, row_count bigint, seconds double"
 
 
 def run_legacy_script(
@@ -38,11 +39,14 @@ def run_legacy_script(
     amount: int = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """Run every step and return one log row per step."""
+    """Run every step and return one log row per step, with its wall-clock seconds."""
     log = []
+    clock = [time.perf_counter()]
 
     def record(name: str, status: str, detail: str, rows: int | None = None) -> None:
-        log.append((len(log) + 1, name, status, detail, rows))
+        now = time.perf_counter()
+        log.append((len(log) + 1, name, status, detail, rows, round(now - clock[0], 3)))
+        clock[0] = now
 
     store = TableStore(spark, work_dir(spark, "legacy"))
     for name, schema in schemas.BASE_TABLES.items():
