@@ -21,14 +21,6 @@ from pyspark.sql import types as T
 
 from careflow.session import checkpoint_root, partitions_for, ship_package
 
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("medication_id", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("dosage_before", T.IntegerType()),
-    T.StructField("dosage_after", T.IntegerType()),
-    T.StructField("change_time", T.TimestampNTZType()),
-])
-
 FEED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("medication_id", T.LongType()),
