@@ -58,18 +58,19 @@ def unique_name(label: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``careflow`` importable by Python workers, once per Spark context.
+    """Make ``careflow`` importable by Python workers of a local session, once.
 
     Jobs that run Python on executors (Arrow-batched maps and pandas UDFs)
-    refer to functions of this package. If the package is not installed on
-    the workers, it is zipped once and added with ``addPyFile``, which Spark
-    distributes to every executor.
+    refer to functions of this package. A local session's workers may start
+    in another folder, so the package is zipped once and added with
+    ``addPyFile``. On a cluster the package is expected on the executors
+    already (installed, or passed with ``--py-files``), and nothing is done.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_careflow_shipped", False):
+    if getattr(sc, "_careflow_shipped", False) or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="careflow-pyfiles-"), "careflow.zip")
