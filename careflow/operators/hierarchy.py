@@ -106,7 +106,13 @@ def hierarchy_unreachable(
     split the table.
     """
     ids = nodes.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull())
-    broken = nodes.where(F.col(parent_col).isNotNull()).join(ids, F.col(parent_col) == F.col("_id"), "left_anti")
+    # Parent ids that are no row, found on distinct parents so that a parent
+    # of very many rows weighs one row here; then the rows pointing at them.
+    missing = (
+        nodes.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("_missing")).distinct()
+        .join(ids, F.col("_missing") == F.col("_id"), "left_anti")
+    )
+    broken = nodes.join(missing, F.col(parent_col) == F.col("_missing"), "left_semi")
     below_missing = _descend(nodes, broken.select(nodes.columns), id_col, parent_col, None, broadcast_rows)
     reached = _descend(nodes, nodes.where(F.col(parent_col).isNull()), id_col, parent_col, None, broadcast_rows)
     pointers = nodes.select(id_col, parent_col)
