@@ -1,11 +1,15 @@
 """Run one job from the command line.
 
-    python -m careflow JOB ROOT [--output PATH] [--show N] [--master URL]
+    python -m careflow JOB ROOT [--param NAME=VALUE ...] [--output PATH] [--show N] [--master URL]
 
 ``JOB`` is the name of a job in :mod:`careflow.plans.jobs` or
-:mod:`careflow.streaming.jobs`, ``ROOT`` the folder of Parquet tables. The
-result is written as Parquet to ``--output`` if given, and its first
-``--show`` rows are printed. ``--list`` prints the job names.
+:mod:`careflow.streaming.jobs`, ``ROOT`` the folder of Parquet tables.
+``--param`` sets a keyword argument of the job, for instance
+``--param duration=90`` for the visit counts or ``--param medication_id=20
+--param amount=1`` for a withdrawal; ``null`` passes None and whole numbers
+are passed as integers. The result is written as Parquet to ``--output`` if
+given, and its first ``--show`` rows are printed. ``--list`` prints the job
+names.
 """
 
 from __future__ import annotations
@@ -35,6 +39,21 @@ def available_jobs() -> dict:
     return found
 
 
+def parse_params(pairs: list[str]) -> dict:
+    """``NAME=VALUE`` strings to keyword arguments: integers, ``null`` as None, else text."""
+    out = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        if value.lower() == "null":
+            out[name] = None
+        else:
+            try:
+                out[name] = int(value)
+            except ValueError:
+                out[name] = value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m careflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -43,6 +62,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 for none)")
     parser.add_argument("--master", default=None, help="Spark master when no session is configured")
     parser.add_argument("--list", action="store_true", help="list the job names")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="keyword argument of the job; repeat for several")
     args = parser.parse_args(argv)
     found = available_jobs()
     if args.list or not args.job:
@@ -57,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    result = found[args.job](spark, args.root)
+    result = found[args.job](spark, args.root, **parse_params(args.param))
     if args.output:
         result.write.parquet(args.output)
     if args.show:

@@ -30,3 +30,12 @@ def test_link_report_prunes_columns(spark):
     text = plan(jobs.patient_visit_report_linked(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<patient_id:bigint,first_name:string,last_name:string>" in text \
         or "ReadSchema: struct<patient_id:bigint,last_name:string,first_name:string>" in text
+
+
+def test_command_line_parameters():
+    from careflow.__main__ import available_jobs, parse_params
+
+    assert parse_params(["duration=90", "medication_id=null", "name=x"]) == {
+        "duration": 90, "medication_id": None, "name": "x"}
+    jobs_found = available_jobs()
+    assert "dosage_ledger" in jobs_found and "read_stream" not in jobs_found
