@@ -13,12 +13,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from careflow.operators.runs import last_key, run_starts
 from careflow.session import checkpoint_root, partitions_for, ship_package
 
 FEED_SCHEMA = T.StructType([
@@ -102,6 +104,12 @@ _KEYED_SCHEMA = T.StructType([
 ])
 
 
+def _arrow(schema: T.StructType) -> pa.Schema:
+    types = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_(),
+             "timestamp_ntz": pa.timestamp("us")}
+    return pa.schema([(f.name, types[f.dataType.simpleString()]) for f in schema.fields])
+
+
 def audit_feed(medications: DataFrame, updates: DataFrame, partitions: int | None = None) -> DataFrame:
     """Change log of a sequence of stock updates, intermediate changes included.
 
@@ -139,88 +147,90 @@ def audit_feed(medications: DataFrame, updates: DataFrame, partitions: int | Non
     ordered.unpersist()
 
     def boundaries(batches):
-        first = last = None
-        known = False
-        name = None
-        mid = object()
+        first = None
         runs = 0
+        known, name, value, mid = False, None, None, None
+        previous = None
         for batch in batches:
-            if batch.num_rows == 0:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            mids = batch.column("medication_id").to_pylist()
-            kinds = batch.column("kind").to_pylist()
-            names = batch.column("name").to_pylist()
-            values = batch.column("value").to_pylist()
+            ids = batch.column("medication_id")
+            starts = run_starts(ids, previous)
+            previous = last_key(ids)
             if first is None:
-                first = (mids[0], kinds[0] == 0)
-            for i in range(len(mids)):
-                if mids[i] != mid:
-                    mid, known, name = mids[i], kinds[i] == 0, names[i]
-                    runs += 1
-            last = (mids[-1], known, name, values[-1])
+                first = (ids[0].as_py(), batch.column("kind")[0].as_py() == 0)
+            runs += len(starts)
+            if len(starts):
+                begin = int(starts[-1])
+                known = batch.column("kind")[begin].as_py() == 0
+                name = batch.column("name")[begin].as_py()
+            mid, value = ids[n - 1].as_py(), batch.column("value")[n - 1].as_py()
         if first is not None:
             yield pa.RecordBatch.from_pylist([{
                 "pid": TaskContext.get().partitionId(), "first_mid": first[0], "first_is_stock": first[1],
-                "last_mid": last[0], "last_known": last[1], "last_name": last[2], "last_value": last[3],
+                "last_mid": mid, "last_known": known, "last_name": name, "last_value": value,
                 "single_run": runs == 1,
-            }], schema=pa.schema([
-                ("pid", pa.int32()), ("first_mid", pa.int64()), ("first_is_stock", pa.bool_()),
-                ("last_mid", pa.int64()), ("last_known", pa.bool_()), ("last_name", pa.string()),
-                ("last_value", pa.int32()), ("single_run", pa.bool_()),
-            ]))
+            }], schema=_arrow(_KEYED_SCHEMA))
 
     rows = sorted((r.asDict() for r in events.mapInArrow(boundaries, _KEYED_SCHEMA).collect()), key=lambda r: r["pid"])
     # What a continued first run inherits: whether the key is known, its name
     # and the last value before the partition. A partition that is one
     # continued run passes on what it inherited itself.
-    carry: dict[int, tuple[bool, str | None, int | None]] = {}
+    carry: dict[int, tuple[bool, str | None, int | None, int]] = {}
     for prev, cur in zip(rows, rows[1:]):
         if not cur["first_is_stock"] and prev["last_mid"] == cur["first_mid"]:
             known, name = prev["last_known"], prev["last_name"]
             if prev["single_run"] and not prev["first_is_stock"]:
-                known, name = carry.get(prev["pid"], (False, None, None))[:2]
-            carry[cur["pid"]] = (known, name, prev["last_value"])
+                known, name = carry.get(prev["pid"], (False, None, None, None))[:2]
+            carry[cur["pid"]] = (known, name, prev["last_value"], cur["first_mid"])
 
-    out_schema = pa.schema([
-        ("seq", pa.int64()), ("medication_id", pa.int64()), ("name", pa.string()),
-        ("dosage_before", pa.int32()), ("dosage_after", pa.int32()), ("change_time", pa.timestamp("us")),
-    ])
+    out_schema = _arrow(FEED_SCHEMA)
 
     def emit(batches):
         start = carry.get(TaskContext.get().partitionId())
-        mid = object()
-        known, name, previous = (start if start is not None else (False, None, None))
-        fresh = start is None
+        # What flows from one batch into the next: the key of the last row,
+        # whether its run is a known medication, the run's name and the last
+        # value. A continued first run starts from the partition's carry.
+        if start is None:
+            previous, known, name, value = None, False, None, None
+        else:
+            known, name, value, first_key = start
+            previous = (first_key is not None, first_key if first_key is not None else 0)
         for batch in batches:
-            if batch.num_rows == 0:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            ids = batch.column("medication_id")
+            starts = run_starts(ids, previous)
+            previous = last_key(ids)
+            kinds = batch.column("kind").to_numpy(zero_copy_only=False)
+            column = batch.column("value")
+            valid = ~column.is_null().to_numpy(zero_copy_only=False)
+            values = column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            # Previous value of each row: the row before it in the same run,
+            # or for the batch's first row what the last batch left.
+            before = np.r_[0 if value is None else value, values[:-1]]
+            before_valid = np.r_[value is not None, valid[:-1]]
+            before_valid[starts] = False
+            # Run of each row within the batch; -1 is the run carried in.
+            is_start = np.zeros(n, dtype=bool)
+            is_start[starts] = True
+            run = np.cumsum(is_start) - 1
+            start_known = np.r_[known, kinds[starts] == 0]
+            start_names = [name] + batch.column("name").take(pa.array(starts, type=pa.int64())).to_pylist()
+            row_known = start_known[run + 1]
+            emit_rows = np.flatnonzero((kinds == 1) & row_known & before_valid & valid & (before != values))
+            known, name = bool(start_known[-1]), start_names[-1]
+            value = int(values[-1]) if valid[-1] else None
+            if not len(emit_rows):
                 continue
-            mids = batch.column("medication_id").to_pylist()
-            kinds = batch.column("kind").to_pylist()
-            names = batch.column("name").to_pylist()
-            values = batch.column("value").to_pylist()
-            keep, before, names_out = [], [], []
-            for i in range(len(mids)):
-                if mids[i] != mid:
-                    if not fresh:
-                        fresh = True
-                    else:
-                        known, name, previous = kinds[i] == 0, names[i], None
-                    mid = mids[i]
-                if kinds[i] == 0:
-                    previous = values[i]
-                    continue
-                v = values[i]
-                if known and previous is not None and v is not None and previous != v:
-                    keep.append(i)
-                    before.append(previous)
-                    names_out.append(name)
-                previous = v
-            if keep:
-                picked = batch.take(pa.array(keep, type=pa.int64()))
-                yield pa.RecordBatch.from_arrays([
-                    picked.column("seq"), picked.column("medication_id"), pa.array(names_out, type=pa.string()),
-                    pa.array(before, type=pa.int32()), picked.column("value"), picked.column("ts"),
-                ], schema=out_schema)
+            picked = batch.take(pa.array(emit_rows, type=pa.int64()))
+            yield pa.RecordBatch.from_arrays([
+                picked.column("seq"), picked.column("medication_id"),
+                pa.array([start_names[run[i] + 1] for i in emit_rows], type=pa.string()),
+                pa.array(before[emit_rows], type=pa.int32()), picked.column("value"), picked.column("ts"),
+            ], schema=out_schema)
 
     return events.mapInArrow(emit, FEED_SCHEMA)
 
