@@ -37,21 +37,25 @@ def _descend(
     parent_col: str,
     max_depth: int | None,
     broadcast_rows: int,
+    tag: str | None = None,
 ) -> DataFrame:
     """``(id, level)`` of the rows reached from ``seeds`` (level 1) downwards.
 
     Only the two pointer columns take part in the walk, so every level scans
-    and writes two columns. Each level is written once as ``level=L`` of a
-    Parquet table in a fresh folder below the checkpoint root and read back
-    for the next join, which keeps lineage one level deep; the result is one
-    scan of that table.
+    and writes two columns. With ``tag``, the seeds carry that column and
+    every row reached inherits it from its parent, so several disjoint walks
+    share one pass. Each level is written once as ``level=L`` of a Parquet
+    table in a fresh folder below the checkpoint root and read back for the
+    next join, which keeps lineage one level deep; the result is one scan of
+    that table.
     """
     spark = nodes.sparkSession
     folder = work_dir(spark, "levels")
+    carried = [tag] if tag else []
     edges = nodes.select(id_col, parent_col)
     children = edges.where(F.col(parent_col).isNotNull())
-    schema = edges.schema
-    frontier = seeds.select(id_col, parent_col)
+    frontier = seeds.select(id_col, parent_col, *carried)
+    schema = frontier.schema
     level = 1
     while True:
         frontier.write.parquet(f"{folder}/level={level}")
@@ -61,13 +65,21 @@ def _descend(
             break
         if max_depth is not None and level > max_depth:
             raise DepthExceeded(f"a row lies below level {max_depth}")
-        keys = frontier.select(F.col(id_col).alias("_parent"))
+        keys = frontier.select(F.col(id_col).alias("_parent"), *carried)
         if size <= broadcast_rows:
             keys = F.broadcast(keys)
         level += 1
-        frontier = children.join(keys, F.col(parent_col) == F.col("_parent"), "left_semi")
+        on = F.col(parent_col) == F.col("_parent")
+        # Ids are unique, so a child meets at most one parent row.
+        frontier = (
+            children.join(keys, on).select(id_col, parent_col, *carried) if tag
+            else children.join(keys, on, "left_semi")
+        )
     levels = T.StructType(schema.fields + [T.StructField("level", T.IntegerType())])
-    return spark.read.schema(levels).parquet(folder).where(F.col("level") < F.lit(level)).select(id_col, "level")
+    return (
+        spark.read.schema(levels).parquet(folder).where(F.col("level") < F.lit(level))
+        .select(id_col, "level", *carried)
+    )
 
 
 def hierarchy_levels(
@@ -101,25 +113,28 @@ def hierarchy_unreachable(
     Following parents upwards, a chain either ends at a root, ends at a parent
     id that is no row (``missing_supervisor``), or returns to a row already on
     it (``cycle``; a row that is its own parent is one). Rows below a missing
-    parent are found by descending from the rows that point at it; all other
-    unreached rows are on or below a cycle. Reached, missing and cycle rows
-    split the table.
+    parent are found by descending from the rows that point at it, in the same
+    walk as the descent from the roots; all other unreached rows are on or
+    below a cycle. Reached, missing and cycle rows split the table.
     """
     ids = nodes.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull())
     # Parent ids that are no row, found on distinct parents so that a parent
     # of very many rows weighs one row here; then the rows pointing at them.
-    missing = (
-        nodes.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("_missing")).distinct()
-        .join(ids, F.col("_missing") == F.col("_id"), "left_anti")
+    absent = (
+        nodes.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("_absent")).distinct()
+        .join(ids, F.col("_absent") == F.col("_id"), "left_anti")
+    )
+    broken = nodes.join(absent, F.col(parent_col) == F.col("_absent"), "left_semi")
+    seeds = (
+        nodes.where(F.col(parent_col).isNull()).select(id_col, parent_col, F.lit("reached").alias("_walk"))
+        .unionByName(broken.select(id_col, parent_col, F.lit("missing").alias("_walk")))
     )
-    broken = nodes.join(missing, F.col(parent_col) == F.col("_missing"), "left_semi")
-    below_missing = _descend(nodes, broken.select(nodes.columns), id_col, parent_col, None, broadcast_rows)
-    reached = _descend(nodes, nodes.where(F.col(parent_col).isNull()), id_col, parent_col, None, broadcast_rows)
+    walked = _descend(nodes, seeds, id_col, parent_col, None, broadcast_rows, tag="_walk")
     pointers = nodes.select(id_col, parent_col)
-    missing = pointers.join(below_missing.select(id_col), id_col, "left_semi").select(
+    missing = pointers.join(walked.where(F.col("_walk") == "missing").select(id_col), id_col, "left_semi").select(
         id_col, parent_col, F.lit("missing_supervisor").alias("reason"))
-    settled = reached.select(id_col).unionByName(below_missing.select(id_col))
-    cycles = pointers.join(settled, id_col, "left_anti").select(id_col, parent_col, F.lit("cycle").alias("reason"))
+    cycles = pointers.join(walked.select(id_col), id_col, "left_anti").select(
+        id_col, parent_col, F.lit("cycle").alias("reason"))
     return missing.unionByName(cycles)
 
 
