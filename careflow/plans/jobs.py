@@ -105,6 +105,12 @@ def nurse_supervisors(spark: SparkSession, root: str) -> DataFrame:
     return reports.nurse_supervisors(load(spark, root, "nurses"))
 
 
+def visits_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and visit minutes per department through the patient-visit links."""
+    t = load_tables(spark, root, ["patient_visits", "patients", "rooms", "departments", "visits"])
+    return reports.visits_by_department(t["patient_visits"], t["patients"], t["rooms"], t["departments"], t["visits"])
+
+
 def attach_namespace(spark: SparkSession, root: str, names=None) -> TableStore:
     """A namespace listing the Parquet tables of ``root`` in place, without copying."""
     store = new_store(spark, "namespace")

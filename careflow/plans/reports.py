@@ -283,3 +283,64 @@ SELECT c.nurse_id, c.last_name, c.first_name, c.department_id,
        s.first_name AS supervisor_first_name, s.department_id AS supervisor_department_id
 FROM nurses c JOIN nurses s ON c.supervisor_id = s.nurse_id
 """
+
+
+def visits_by_department(
+    patient_visits: DataFrame, patients: DataFrame, rooms: DataFrame, departments: DataFrame, visits: DataFrame
+) -> DataFrame:
+    """Visits and visit minutes per department, through the real link table.
+
+    Each link row with a known patient and a known visit counts once for the
+    department of each of that patient's rows' rooms (joins multiply as in
+    the other reports). ``visits`` counts link rows, ``minutes`` adds the
+    non-NULL durations. Every department is listed, with zeros when it has
+    no visits. Links are reduced to one row per (patient, visit) pair with a
+    count before the joins, and visits are summed per (patient, department)
+    before the last aggregate, so repeated links and busy patients shrink
+    early and the final grouping is over departments only.
+    """
+    links = (
+        patient_visits.where(F.col("patient_id").isNotNull() & F.col("visit_id").isNotNull())
+        .groupBy("patient_id", "visit_id").agg(F.count(F.lit(1)).alias("_links"))
+    )
+    per_visit = visits.groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("visit_duration").alias("_minutes")
+    )
+    home = (
+        patients.select("patient_id", "room_id").join(rooms.select("room_id", "department_id"), "room_id")
+        .where(F.col("department_id").isNotNull())
+        .groupBy("patient_id", "department_id").agg(F.count(F.lit(1)).alias("_homes"))
+    )
+    per_patient = (
+        links.join(per_visit, "visit_id")
+        .groupBy("patient_id")
+        .agg(F.sum(F.col("_links") * F.col("_rows")).alias("_visits"),
+             F.sum(F.col("_links") * F.col("_minutes")).alias("_minutes"))
+    )
+    per_department = (
+        per_patient.join(home, "patient_id")
+        .groupBy("department_id")
+        .agg(F.sum(F.col("_visits") * F.col("_homes")).alias("visits"),
+             F.sum(F.col("_minutes") * F.col("_homes")).alias("minutes"))
+    )
+    return departments.select("department_id", "department_name").join(per_department, "department_id", "left").select(
+        "department_id", "department_name",
+        F.coalesce("visits", F.lit(0)).cast("long").alias("visits"),
+        F.coalesce("minutes", F.lit(0)).cast("long").alias("minutes"),
+    )
+
+
+VISITS_BY_DEPARTMENT_SQL = """
+WITH hits AS (
+  SELECT r.department_id, v.visit_duration
+  FROM patient_visits l
+  JOIN patients p ON l.patient_id = p.patient_id
+  JOIN rooms r ON p.room_id = r.room_id
+  JOIN visits v ON l.visit_id = v.visit_id
+)
+SELECT d.department_id, d.department_name,
+       CAST(COUNT(h.department_id) AS BIGINT) AS visits,
+       CAST(COALESCE(SUM(h.visit_duration), 0) AS BIGINT) AS minutes
+FROM departments d LEFT JOIN hits h ON d.department_id = h.department_id
+GROUP BY d.department_id, d.department_name
+"""
