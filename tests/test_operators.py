@@ -133,3 +133,21 @@ def test_footer_counts_equal_exact_counts(spark):
     exact = {n: spark.read.parquet(table_path(root, n)).count() for n in names}
     assert footer == exact
     assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_empty_inputs(spark):
+    from careflow.operators import changes, ledger
+    from careflow.operators.generate import generate_visits
+
+    meds = from_rows(spark, [], schemas.MEDICATIONS)
+    reqs = from_rows(spark, [], schemas.DOSAGE_REQUESTS)
+    ups = from_rows(spark, [], schemas.DOSAGE_UPDATES)
+    assert ledger.dosage_ledger(meds, reqs).count() == 0
+    assert ledger.dosage_balances(meds, ledger.dosage_ledger(meds, reqs)).count() == 0
+    assert changes.audit_feed(meds, ups).count() == 0
+    assert changes.apply_updates(meds, ups).count() == 0
+    assert hierarchy.hierarchy_levels(nurses(spark, [])).count() == 0
+    assert hierarchy.hierarchy_unreachable(nurses(spark, [])).count() == 0
+    assert generate_visits(spark, from_rows(spark, [], schemas.PATIENTS), n=5).count() == 0
+    assert counts.count_visits_many_estimate(visits(spark, []), counts.thresholds_frame(spark)).where(
+        "visit_count != 0").count() == 0
