@@ -39,3 +39,19 @@ def test_command_line_parameters():
         "duration": 90, "medication_id": None, "name": "x"}
     jobs_found = available_jobs()
     assert "dosage_ledger" in jobs_found and "read_stream" not in jobs_found
+
+
+def test_ledger_folds_checkpointed_partitions_without_another_shuffle(spark):
+    from careflow.operators import ledger
+    from careflow.sources.tables import load
+
+    root = data_dir("sf0.01")
+    result = ledger.dosage_ledger(load(spark, root, "medications"), load(spark, root, "dosage_requests"))
+    text = plan(result)
+    assert "MapInArrow" in text and "Exchange" not in text
+
+
+def test_link_orphans_aggregate_before_joining(spark):
+    text = plan(jobs.link_orphans(spark, data_dir("sf0.01")))
+    first_join = min(text.find("Join"), len(text))
+    assert "HashAggregate" in text[first_join:]
