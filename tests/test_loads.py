@@ -95,3 +95,14 @@ def test_legacy_script_runs_end_to_end(spark):
 def test_load_jobs_report_every_table(spark, name):
     rows = getattr(jobs, name)(spark, data_dir("sf0.001")).collect()
     assert len(rows) == 7
+
+
+def test_generated_visits_append_on_each_call(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="careflow-store-"))
+    store.create_table("new_visits", schemas.NEW_VISITS)
+    patients = from_rows(spark, [(i, "L", "F", None, None, 1) for i in (3, 5, 8)], schemas.PATIENTS)
+    store.append(generate_visits(spark, patients, n=4, seed=1, start_date=dt.date(2024, 1, 1)), "new_visits")
+    store.append(generate_visits(spark, patients, n=4, seed=2, start_date=dt.date(2024, 1, 1)), "new_visits")
+    assert store.table("new_visits").count() == 8
+    store.create_table("new_visits", schemas.NEW_VISITS)
+    assert store.table("new_visits").count() == 8
