@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import credentials, mixing, shards
+from careflow.llm import credentials, mixing, repeats, shards
 from careflow.llm.digest_index import DigestIndex
 from careflow.session import unique_name
 from careflow.sources.tables import load
@@ -59,3 +59,12 @@ def scan_credentials(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
         count("live"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the passages of 400 bytes that occur again."""
+    cleaned = repeats.remove_repeats(load(spark, root, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return cleaned.select(
+        "doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
