@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import credentials, mixing, repeats, shards
+from careflow.llm import credentials, mixing, near_copies, repeats, shards
 from careflow.llm.digest_index import DigestIndex
 from careflow.session import unique_name
 from careflow.sources.tables import load
@@ -68,3 +68,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document, by two-word shingles."""
+    return near_copies.near_copies(load(spark, root, "documents"), words=2)
