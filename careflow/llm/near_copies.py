@@ -28,8 +28,8 @@ from careflow.session import ship_package
 
 ORDERS = 48
 BAND = 4
-# Two sets as alike as asked share fewer signature values than this share of it once in a million pairs.
-LEAST_AGREEMENT = 0.75
+# Signatures miss the true similarity of two sets by more than this once in some ten thousand pairs.
+MARGIN = 0.2
 SMALL_BUCKET = 8
 BLOCK = 1024
 
@@ -99,16 +99,13 @@ def _sets(words: int):
     return sets
 
 
-def _agree(least: float):
-    """Keep the pairs whose brief signatures agree in at least this share of values."""
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("x", "y"))
-            near = (a == b).mean(axis=1) >= least
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(near)], names=["a", "b", "near"])
-    return agree
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share of values in which two brief signatures agree."""
+    for batch in batches:
+        if batch.num_rows:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("x", "y"))
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], batch["hub"], pa.array((x == y).mean(axis=1))], names=["a", "b", "hub", "agreement"])
 
 
 def _compare_blocks(similarity: float):
@@ -156,6 +153,8 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     sizes = shared.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(shared.join(sizes, "bucket"), "buckets")
     brief = sets.select("node", "brief")
+    # Two members that are linked can differ from the centre by twice as much, if one is linked with it.
+    least = F.when(F.col("hub"), 2 * similarity - 1).otherwise(similarity)
     found = None
     while True:
         small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_set("node").alias("nodes"))
@@ -170,8 +169,9 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
         compared = stored(
             pairs.join(brief.select(F.col("node").alias("b"), F.col("brief").alias("y")), "b")
             .join(brief.select(F.col("node").alias("a"), F.col("brief").alias("x")), "a")
-            .select("a", "b", "x", "y").mapInArrow(_agree(similarity * LEAST_AGREEMENT), "a long, b long, near boolean")
-            .join(pairs, ["a", "b"]), "pairs")
+            .select("a", "b", "hub", "x", "y")
+            .mapInArrow(_agreement, "a long, b long, hub boolean, agreement double")
+            .withColumn("near", F.col("agreement") >= least - MARGIN), "pairs")
         near = compared.where("near").select("a", "b", "hub")
         found = near if found is None else found.unionByName(near)
         # Members unlike the centre of their bucket stay for another round without it.
@@ -201,8 +201,9 @@ def _stray_links(near: DataFrame, links: DataFrame, shingles: DataFrame, similar
     members = placed.join(groups, "a").withColumn("hash", F.xxhash64("node"))
 
     def dealt(rows: DataFrame, block, stray_block, is_stray: bool, copy) -> DataFrame:
+        # Equal hashes need equal types.
         return rows.withColumn("i", block).withColumn("j", stray_block).select(
-            F.xxhash64("a", "i", "j").alias("block"), "node", "root", F.lit(is_stray).alias("stray"), copy.alias("copy"))
+            F.xxhash64("a", F.col("i").cast("int"), F.col("j").cast("int")).alias("block"), "node", "root", F.lit(is_stray).alias("stray"), copy.alias("copy"))
 
     def every(blocks: str):
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
