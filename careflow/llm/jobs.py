@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import credentials, mixing, near_copies, repeats, shards
+from careflow.llm import credentials, decontaminate, mixing, near_copies, quality, repeats, shards
 from careflow.llm.digest_index import DigestIndex
 from careflow.session import unique_name
 from careflow.sources.tables import load
 
 N_SHARDS = 40
+# Documents that score less are of low quality.
+KEEP_SCORE = 0.3
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -73,3 +75,17 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document, by two-word shingles."""
     return near_copies.near_copies(load(spark, root, "documents"), words=2)
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of all documents, from a model that never saw the labels of every fifth."""
+    docs, labels = load(spark, root, "documents"), load(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.train(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, exact or slightly edited."""
+    return decontaminate.benchmark_leaks(load(spark, root, "documents"), load(spark, root, "benchmark"))
