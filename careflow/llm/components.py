@@ -13,15 +13,11 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
 
     The large star moves the neighbours above the node, the small star those below and the node itself.
     """
-    if large:
-        edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        moved = edges.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        moved = moved.unionByName(least.select("a", F.col("least").alias("b")))
-    return moved.where("a <> b").distinct()
+    pairs = ("struct(a, b)", f"struct({'b' if large else 'a'} AS a, a AS b)")
+    sides = edges.select(F.inline(F.array(*map(F.expr, pairs)))).toDF("a", "b")
+    least = sides.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    moved = (sides.where("b > a") if large else sides).join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return stored(moved.where("a <> b").distinct(), "edges")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -38,6 +34,6 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        edges = stored(_star(_star(edges, large=True), large=False), "edges")
+        edges = _star(_star(edges, large=True), large=False)
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)

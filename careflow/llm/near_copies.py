@@ -2,7 +2,7 @@
 
 Every random order of the shingles gives two signature values, the least and
 the greatest shingle, so half the hashing gives the same number of values.
-Documents that share a band of four values meet in a bucket; what they share is
+Documents that share a band of six values meet in a bucket; what they share is
 then counted on their full sets.
 
 A bucket of many copies is not expanded into all its pairs. Its most central
@@ -26,11 +26,13 @@ from careflow.llm.hashing import PartHashes, mix
 from careflow.llm.storage import stored
 from careflow.session import ship_package
 
-ORDERS = 48
-BAND = 4
+ORDERS = 108
+BAND = 6
 # Signatures miss the true similarity of two sets by more than this once in some ten thousand pairs.
 MARGIN = 0.2
-SMALL_BUCKET = 8
+# Buckets up to this size are compared pair by pair. What a centre leaves over is mostly
+# unlike anyway, so each round takes buckets four times the size, up to the second limit.
+SMALL_BUCKET, LARGEST_SMALL_BUCKET = 8, 512
 BLOCK = 1024
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -155,12 +157,12 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     brief = sets.select("node", "brief")
     # Two members that are linked can differ from the centre by twice as much, if one is linked with it.
     least = F.when(F.col("hub"), 2 * similarity - 1).otherwise(similarity)
-    found = None
+    found, limit = None, SMALL_BUCKET
     while True:
-        small = members.where(F.col("size") <= SMALL_BUCKET).groupBy("bucket").agg(F.collect_set("node").alias("nodes"))
+        small = members.where(F.col("size") <= limit).groupBy("bucket").agg(F.collect_set("node").alias("nodes"))
         pairs = small.select(F.explode("nodes").alias("a"), "nodes").select(
             "a", F.explode(F.filter("nodes", lambda b: b > F.col("a"))).alias("b"), F.lit(False).alias("hub"))
-        large = members.where(F.col("size") > SMALL_BUCKET)
+        large = members.where(F.col("size") > limit)
         central = large.groupBy("node").agg(F.sum("size").alias("weight"))
         hubs = large.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("a"))
         spokes = large.join(hubs, "bucket").where("node <> a")
@@ -178,23 +180,19 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
         unlike = spokes.join(compared.where("hub AND NOT near").select("a", F.col("b").alias("node")), ["a", "node"])
         left = stored(unlike.select("bucket", "node"), "buckets")
         sizes = left.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        members = left.join(sizes, "bucket")
+        members, limit = left.join(sizes, "bucket"), min(4 * limit, LARGEST_SMALL_BUCKET)
         if members.isEmpty():
             return found.groupBy("a", "b").agg(F.max("hub").alias("hub"))
 
 
 def _stray_links(near: DataFrame, links: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """Links of members that are near the centre of a large bucket but not yet in its group."""
-    roots = components(links)
+    """Links of members that are near the centre of a large bucket but not linked to it."""
     spokes = near.where("hub").select("a", F.col("b").alias("node"))
     spokes = spokes.unionByName(spokes.select("a", F.col("a").alias("node")).distinct())
-
-    def root_of(frame: DataFrame, node: str, name: str) -> DataFrame:
-        named = roots.select(F.col("node").alias(node), F.col("root").alias(name))
-        return frame.join(named, node, "left").withColumn(name, F.coalesce(name, node))
-
-    placed = stored(root_of(root_of(spokes, "node", "root"), "a", "hub_root"), "spokes")
-    stray = F.col("root") != F.col("hub_root")
+    linked = links.select("a", F.col("b").alias("node"), F.col("a").alias("root"))
+    placed = stored(
+        spokes.join(linked, ["a", "node"], "left").withColumn("root", F.coalesce("root", "node")), "spokes")
+    stray = F.col("root") != F.col("a")
     groups = placed.groupBy("a").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
         F.ceil(F.count_if(stray) / BLOCK).cast("int").alias("stray_blocks")).where("stray_blocks > 0")
