@@ -13,7 +13,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     while True:
         key = rank * (n + 1)
         key[: n - length] += rank[length:] + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         new = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
         rank = np.empty(n, np.int64)
@@ -37,7 +37,7 @@ def repeated_starts(symbols: np.ndarray, min_length: int) -> np.ndarray:
         return np.empty(0, np.int64)
     order = suffix_array(symbols)
     before = symbols[order - 1]
-    by_symbol = np.argsort(before, kind="stable")
+    by_symbol = np.argsort(before * n + np.arange(n))
     same = before[by_symbol[1:]] == before[by_symbol[:-1]]
     target = np.empty(n, np.int64)
     target[by_symbol] = np.arange(n)

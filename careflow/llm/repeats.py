@@ -14,6 +14,7 @@ Burrows-Wheeler transform of these short texts give every repeated string.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from careflow.session import ship_package
 GRAM = 16
 SLICE = 1 << 20
 # Surroundings that one transform covers; larger groups are compared by window hashes.
-GROUP = 4096
+GROUP = 8192
 
 
 def least_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -114,27 +115,56 @@ def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(int(x[0]), int(x[-1]) + length) for x in np.split(starts, cut) if len(x)]
 
 
+def shared_lengths(strings: list[bytes]) -> list[int]:
+    """For each string, the longest prefix that it shares with any other; neighbours in sorted order share most."""
+    order = sorted(range(len(strings)), key=strings.__getitem__)
+    shared = [0] * len(strings)
+    for i, j in pairwise(order):
+        n = min(len(strings[i]), len(strings[j]))
+        differing = int.from_bytes(strings[i][:n]) ^ int.from_bytes(strings[j][:n])
+        length = n - (differing.bit_length() + 7) // 8
+        shared[i], shared[j] = max(shared[i], length), length
+    return shared
+
+
 def compare_surroundings(rows: list[tuple[int, int, bytes, bytes]], min_length: int) -> list[tuple[int, int, int, int]]:
     """Repeated strings around the seeds, from ``(seed, around, before, after)`` of different surroundings.
 
     Returns ``(seed, around, start, end)`` with places relative to the anchor.
+    Bytes that no other row of the seed shares can't be repeated and are cut off
+    first. Rows that are equal then are repeated whole, and one of them is enough
+    for the transform, which finds what the different ones have in common.
     """
     seed_length = min_length // 2
-    parts, lengths, seeds = [], [], {}
-    for i, (seed, _, before, after) in enumerate(rows):
-        symbol = 256 + seeds.setdefault(seed, len(seeds))
-        parts += [np.frombuffer(before, np.uint8), [symbol], np.frombuffer(after, np.uint8), [256 + len(rows) + i]]
-        lengths.append(len(before) + len(after) + 2)
+    cut: dict[int, dict[tuple[bytes, bytes], list[int]]] = {}
+    for seed, group in groupby(rows, key=lambda r: r[0]):
+        members = list(group)
+        left, right = shared_lengths([r[2][::-1] for r in members]), shared_lengths([r[3] for r in members])
+        for (_, around, before, after), x, y in zip(members, left, right, strict=True):
+            if x + y >= min_length - seed_length:
+                cut.setdefault(seed, {}).setdefault((before[len(before) - x:], after[:y]), []).append(around)
+    found, parts, strings = [], [], []
+    for symbol, (seed, group) in enumerate(cut.items(), 256):
+        for (before, after), arounds in group.items():
+            if len(arounds) > 1:
+                found += [(seed, around, -len(before), seed_length + len(after)) for around in arounds]
+        if len(group) > 1 and any(len(arounds) == 1 for arounds in group.values()):
+            for (before, after), arounds in group.items():
+                last = 256 + len(cut) + len(strings)
+                parts += [np.frombuffer(before, np.uint8), [symbol], np.frombuffer(after, np.uint8), [last]]
+                strings.append((seed, arounds, len(before), len(before) + len(after) + 2))
+    if not strings:
+        return found
     starts = repeated_starts(np.concatenate(parts).astype(np.int64), min_length - seed_length + 1)
-    ends = np.cumsum(lengths)
+    ends = np.cumsum([s[3] for s in strings])
     row = np.searchsorted(ends, starts, side="right")
-    found = []
-    for group in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(row)) + 1):
-        if len(group):
-            i = row[group[0]]
-            seed, around, before, _ = rows[i]
-            places = starts[group] - (ends[i] - lengths[i]) - len(before)
-            found += [(seed, around, a, b) for a, b in _runs(places, min_length)]
+    for places in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(row)) + 1):
+        if len(places):
+            i = row[places[0]]
+            seed, arounds, before, length = strings[i]
+            if len(arounds) == 1:
+                runs = _runs(starts[places] - (ends[i] - length) - before, min_length)
+                found += [(seed, arounds[0], a, b) for a, b in runs]
     return found
 
 
