@@ -39,13 +39,16 @@ def available_jobs() -> dict:
     return found
 
 
+WORDS = {"null": None, "true": True, "false": False}
+
+
 def parse_params(pairs: list[str]) -> dict:
-    """``NAME=VALUE`` strings to keyword arguments: integers, ``null`` as None, else text."""
+    """``NAME=VALUE`` strings to keyword arguments: integers, ``true``, ``false`` and ``null``, else text."""
     out = {}
     for pair in pairs:
         name, _, value = pair.partition("=")
-        if value.lower() == "null":
-            out[name] = None
+        if value.lower() in WORDS:
+            out[name] = WORDS[value.lower()]
         else:
             try:
                 out[name] = int(value)

@@ -133,19 +133,6 @@ def count_visits_many_estimate(
     )
 
 
-def count_visits_per_row(visits: DataFrame, column: str = "visit_duration") -> DataFrame:
-    """Every visits row with ``visit_count``: rows lasting at least as long.
-
-    Rows keep their order-free identity; each one joins the histogram on its
-    own duration. A NULL duration gets 0. Equal durations get equal counts.
-    """
-    hist = duration_histogram(visits, column).select(F.col("duration").alias("_d"), "at_least")
-    return (
-        visits.join(hist, F.col(column) == F.col("_d"), "left")
-        .select("visit_id", column, F.coalesce("at_least", F.lit(0)).cast("long").alias("visit_count"))
-    )
-
-
 def register_count_visits(spark: SparkSession, visits_table: str, name: str = "count_visits") -> str:
     """Register ``name(duration INT)`` as a session SQL function over ``visits_table``.
 

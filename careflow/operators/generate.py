@@ -18,10 +18,10 @@ from careflow.session import checkpoint_root, partitions_for
 
 
 def random_int(row_id: Column, low: int, high: int, seed: int, salt: str) -> Column:
-    """A uniform-looking integer in ``[low, high]`` determined by ``row_id``."""
+    """A uniform-looking 64-bit integer in ``[low, high]`` determined by ``row_id``."""
     key = F.concat_ws(":", F.lit(str(seed)), F.lit(salt), row_id.cast("string"))
-    h = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
-    return (F.lit(low) + h % F.lit(high - low + 1)).cast("int")
+    h = F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("long")
+    return F.lit(low).cast("long") + h % F.lit(high - low + 1)
 
 
 def dense_index(df: DataFrame, column: str) -> DataFrame:
@@ -88,9 +88,9 @@ def generate_visits(
         return spark.createDataFrame([], schema)
     start = F.lit(start_date) if start_date is not None else F.current_date()
     rows = spark.range(n).select(
-        random_int(F.col("id"), 0, total - 1, seed, "patient").cast("long").alias("index"),
-        F.date_add(start, random_int(F.col("id"), 0, days - 1, seed, "day")).alias("visit_date"),
-        random_int(F.col("id"), min_duration, max_duration, seed, "duration").alias("visit_duration"),
+        random_int(F.col("id"), 0, total - 1, seed, "patient").alias("index"),
+        F.date_add(start, random_int(F.col("id"), 0, days - 1, seed, "day").cast("int")).alias("visit_date"),
+        random_int(F.col("id"), min_duration, max_duration, seed, "duration").cast("int").alias("visit_duration"),
     )
     return rows.join(index, "index").select(
         F.col("patient_id").cast("long"), "visit_date", F.col("visit_duration").cast("int")

@@ -122,12 +122,14 @@ def attach_namespace(spark: SparkSession, root: str, names=None) -> TableStore:
 def patient_info(spark: SparkSession, root: str) -> DataFrame:
     """Roomed patients with room, department and visit facts, read through a named view.
 
-    The view keeps its SQL text over the namespace's tables, so each read
-    sees the tables as they are then.
+    The session view ``patient_info`` reads the tables' folders by path, so rows
+    that land in them later show up at its next read.
     """
-    store = attach_namespace(spark, root, ["patients", "rooms", "departments", "visits"])
-    view = store.register_view("patient_info", reports.PATIENT_INFO_SQL)
-    return spark.table(view)
+    tables = ", ".join(
+        f"{name} AS (SELECT * FROM parquet.`{table_path(root, name)}`)"
+        for name in ("patients", "rooms", "departments", "visits"))
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW patient_info AS WITH {tables} {reports.PATIENT_INFO_SQL}")
+    return spark.table("patient_info")
 
 
 # Counts -----------------------------------------------------------------------

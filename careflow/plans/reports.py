@@ -236,28 +236,13 @@ WHERE r.department_id IN (SELECT department_id FROM departments)
 """
 
 
-def patient_info(patients: DataFrame, rooms: DataFrame, departments: DataFrame, visits: DataFrame) -> DataFrame:
-    """Roomed patients with room number, department name and same-id visit facts."""
-    pa, ro, d, v = patients.alias("pa"), rooms.alias("ro"), departments.alias("d"), visits.alias("v")
-    return (
-        pa.join(ro, F.col("pa.room_id") == F.col("ro.room_id"))
-        .join(d, F.col("ro.department_id") == F.col("d.department_id"), "left")
-        .join(v, F.col("pa.patient_id") == F.col("v.visit_id"), "left")
-        .select(
-            F.col("pa.patient_id"), F.col("pa.last_name"), F.col("pa.first_name"),
-            F.col("pa.date_of_birth"), F.col("pa.gender"), F.col("ro.room_number"),
-            F.col("d.department_name"), F.col("v.visit_date"), F.col("v.visit_duration"),
-        )
-    )
-
-
 PATIENT_INFO_SQL = """
-SELECT pa.patient_id, pa.last_name, pa.first_name, pa.date_of_birth, pa.gender,
-       ro.room_number, d.department_name, v.visit_date, v.visit_duration
-FROM patients pa
-JOIN rooms ro ON pa.room_id = ro.room_id
-LEFT JOIN departments d ON ro.department_id = d.department_id
-LEFT JOIN visits v ON pa.patient_id = v.visit_id
+SELECT patients.patient_id, patients.last_name, patients.first_name, patients.date_of_birth, patients.gender,
+       rooms.room_number, departments.department_name, visits.visit_date, visits.visit_duration
+FROM rooms
+INNER JOIN patients USING (room_id)
+LEFT JOIN departments USING (department_id)
+LEFT JOIN visits ON visits.visit_id = patients.patient_id
 """
 
 

@@ -16,24 +16,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def filesystem_of(path: str):
-    """``(pyarrow file system, path within it)`` for a local path or a file-system URI."""
-    from pyarrow import fs as pafs
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, which knows every storage that Spark reads, and the path as its object."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
 
-    uri = path
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    if "://" not in uri:
-        uri = "file://" + uri
-    return pafs.FileSystem.from_uri(uri)
 
-
-def is_folder(path: str) -> bool:
-    """Whether ``path`` (a local path or a file-system URI) is a folder."""
-    from pyarrow import fs as pafs
-
-    filesystem, inner = filesystem_of(path)
-    return filesystem.get_file_info(inner).type == pafs.FileType.Directory
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    files, hadoop = file_system(spark, path)
+    return files.exists(hadoop) and files.getFileStatus(hadoop).isDirectory()
 
 
 def conform(df: DataFrame, schema: T.StructType, renames: Mapping[str, str] | None = None) -> DataFrame:

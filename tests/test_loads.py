@@ -106,3 +106,35 @@ def test_generated_visits_append_on_each_call(spark):
     assert store.table("new_visits").count() == 8
     store.create_table("new_visits", schemas.NEW_VISITS)
     assert store.table("new_visits").count() == 8
+
+
+def test_patient_info_view_follows_its_files(spark, tmp_path):
+    from careflow import schemas
+    from careflow.plans import jobs
+    from careflow.sources.tables import from_rows
+
+    def add(name, rows):
+        from_rows(spark, rows, schemas.BASE_TABLES[name]).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    add("departments", [(1, "ward")])
+    add("rooms", [(2, 700, 1)])
+    add("visits", [])
+    add("patients", [(3, "A", "B", None, None, 2)])
+    assert jobs.patient_info(spark, str(tmp_path)).count() == 1
+    add("patients", [(4, "C", "D", None, None, 2)])
+    assert spark.table("patient_info").count() == 2
+
+
+def test_command_line_values():
+    from careflow.__main__ import parse_params
+
+    assert parse_params(["a=false", "b=True", "c=null", "d=7", "e=x"]) == {"a": False, "b": True, "c": None, "d": 7, "e": "x"}
+
+
+def test_random_numbers_reach_beyond_32_bits(spark):
+    from pyspark.sql import functions as F
+
+    from careflow.operators.generate import random_int
+
+    drawn = [r[0] for r in spark.range(50).select(random_int(F.col("id"), 0, 2**40, 0, "x")).collect()]
+    assert max(drawn) > 2**32 and min(drawn) >= 0 and len(set(drawn)) == 50
