@@ -8,18 +8,22 @@ import numpy as np
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Starts of all suffixes in sorted order, by doubling the compared length."""
     n = len(symbols)
-    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
-    length = 1
+    # As many symbols as fit one number are compared at first.
+    bits = int(symbols.max() + 1).bit_length()
+    length = 62 // bits
+    key = np.zeros(n, np.int64)
+    for i in range(min(length, n)):
+        key[: n - i] |= (symbols[i:] + 1) << (bits * (length - 1 - i))
     while True:
-        key = rank * (n + 1)
-        key[: n - length] += rank[length:] + 1
         order = np.argsort(key)
         ordered = key[order]
         new = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        rank = np.empty(n, np.int64)
-        rank[order] = new
         if new[-1] == n - 1:
             return order
+        rank = np.empty(n, np.int64)
+        rank[order] = new
+        key = rank * (n + 1)
+        key[: n - length] += rank[length:] + 1
         length *= 2
 
 
