@@ -62,6 +62,12 @@ def audit_changes(before: DataFrame, after: DataFrame, changed_at: dt.datetime |
     )
 
 
+def log_rows(changes: DataFrame, source: str) -> DataFrame:
+    """Changes as rows of the change log: with what caused them, and a NULL ``seq`` where nothing numbers them."""
+    numbered = changes if "seq" in changes.columns else changes.withColumn("seq", F.lit(None).cast("long"))
+    return numbered.withColumn("source", F.lit(source))
+
+
 def apply_updates(medications: DataFrame, updates: DataFrame) -> DataFrame:
     """Each medication takes the dosage of its highest-``seq`` update.
 

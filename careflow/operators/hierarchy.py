@@ -7,12 +7,11 @@ takes one join per level, so the cost grows with depth and table size, never
 with the square of either.
 
 Each level is written to a table in the shared checkpoint folder, which
-keeps lineage flat and lets a lost executor recompute only one level. Its
-row count, needed anyway to stop, also decides the join: a frontier under
-``broadcast_rows`` keys is broadcast, so the big side is scanned in place
-with no shuffle and no skew from a parent with many children; a larger
-frontier goes through a shuffle join whose skewed partitions adaptive
-execution splits.
+keeps lineage flat and lets a lost executor recompute only one level. Spark
+knows the size of the written level and chooses the join by it.
+
+What no root reaches is found the other way round: every row follows its
+pointer upwards, and the pointers double their reach in each step.
 """
 
 from __future__ import annotations
@@ -23,63 +22,38 @@ from pyspark.sql import types as T
 
 from careflow.session import work_dir
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 class DepthExceeded(RuntimeError):
     """A row would sit deeper than the allowed number of levels."""
 
 
-def _descend(
-    nodes: DataFrame,
-    seeds: DataFrame,
-    id_col: str,
-    parent_col: str,
-    max_depth: int | None,
-    broadcast_rows: int,
-    tag: str | None = None,
-) -> DataFrame:
-    """``(id, level)`` of the rows reached from ``seeds`` (level 1) downwards.
+def _descend(nodes: DataFrame, roots: DataFrame, id_col: str, parent_col: str, max_depth: int | None) -> DataFrame:
+    """``(id, level)`` of the rows reached from ``roots`` (level 1) downwards.
 
     Only the two pointer columns take part in the walk, so every level scans
-    and writes two columns. With ``tag``, the seeds carry that column and
-    every row reached inherits it from its parent, so several disjoint walks
-    share one pass. Each level is written once as ``level=L`` of a Parquet
+    and writes two columns. Each level is written once as ``level=L`` of a Parquet
     table in a fresh folder below the checkpoint root and read back for the
     next join, which keeps lineage one level deep; the result is one scan of
     that table.
     """
     spark = nodes.sparkSession
     folder = work_dir(spark, "levels")
-    carried = [tag] if tag else []
-    edges = nodes.select(id_col, parent_col)
-    children = edges.where(F.col(parent_col).isNotNull())
-    frontier = seeds.select(id_col, parent_col, *carried)
+    children = nodes.select(id_col, parent_col).where(F.col(parent_col).isNotNull())
+    frontier = roots.select(id_col, parent_col)
     schema = frontier.schema
     level = 1
     while True:
         frontier.write.parquet(f"{folder}/level={level}")
         frontier = spark.read.schema(schema).parquet(f"{folder}/level={level}")
-        size = frontier.count()
-        if size == 0:
+        if frontier.isEmpty():
             break
         if max_depth is not None and level > max_depth:
             raise DepthExceeded(f"a row lies below level {max_depth}")
-        keys = frontier.select(F.col(id_col).alias("_parent"), *carried)
-        if size <= broadcast_rows:
-            keys = F.broadcast(keys)
         level += 1
-        on = F.col(parent_col) == F.col("_parent")
-        # Ids are unique, so a child meets at most one parent row.
-        frontier = (
-            children.join(keys, on).select(id_col, parent_col, *carried) if tag
-            else children.join(keys, on, "left_semi")
-        )
+        keys = frontier.select(F.col(id_col).alias("_parent"))
+        frontier = children.join(keys, F.col(parent_col) == F.col("_parent"), "left_semi")
     levels = T.StructType(schema.fields + [T.StructField("level", T.IntegerType())])
-    return (
-        spark.read.schema(levels).parquet(folder).where(F.col("level") < F.lit(level))
-        .select(id_col, "level", *carried)
-    )
+    return spark.read.schema(levels).parquet(folder).where(F.col("level") < F.lit(level)).select(id_col, "level")
 
 
 def hierarchy_levels(
@@ -87,7 +61,6 @@ def hierarchy_levels(
     id_col: str = "nurse_id",
     parent_col: str = "supervisor_id",
     max_depth: int | None = 100,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """All input columns and ``level`` for every row that a root reaches.
 
@@ -97,7 +70,7 @@ def hierarchy_levels(
     unique for every reached row to appear once.
     """
     roots = nodes.where(F.col(parent_col).isNull())
-    levels = _descend(nodes, roots, id_col, parent_col, max_depth, broadcast_rows)
+    levels = _descend(nodes, roots, id_col, parent_col, max_depth)
     # Ids are unique, so this join adds the other columns to each reached row once.
     return nodes.join(levels, id_col).select(*nodes.columns, "level")
 
@@ -106,36 +79,43 @@ def hierarchy_unreachable(
     nodes: DataFrame,
     id_col: str = "nurse_id",
     parent_col: str = "supervisor_id",
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """``(id, parent, reason)`` for every row that no root reaches.
 
     Following parents upwards, a chain either ends at a root, ends at a parent
     id that is no row (``missing_supervisor``), or returns to a row already on
-    it (``cycle``; a row that is its own parent is one). Rows below a missing
-    parent are found by descending from the rows that point at it, in the same
-    walk as the descent from the roots; all other unreached rows are on or
-    below a cycle. Reached, missing and cycle rows split the table.
+    it (``cycle``; a row that is its own parent is one, and so are the rows below).
+
+    Each step replaces a row's pointer by the pointer of the row it points to, so
+    a chain of any depth ends after logarithmically many steps. Once a step ends
+    no further chain, all that are left run into cycles. Ids must be unique.
     """
-    ids = nodes.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull())
-    # Parent ids that are no row, found on distinct parents so that a parent
-    # of very many rows weighs one row here; then the rows pointing at them.
+    spark = nodes.sparkSession
+    parent = F.col(parent_col)
+    # Parents that are no row, found on distinct parents so that a parent of
+    # very many rows weighs one row here.
     absent = (
-        nodes.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("_absent")).distinct()
-        .join(ids, F.col("_absent") == F.col("_id"), "left_anti")
-    )
-    broken = nodes.join(absent, F.col(parent_col) == F.col("_absent"), "left_semi")
-    seeds = (
-        nodes.where(F.col(parent_col).isNull()).select(id_col, parent_col, F.lit("reached").alias("_walk"))
-        .unionByName(broken.select(id_col, parent_col, F.lit("missing").alias("_walk")))
+        nodes.where(parent.isNotNull()).select(parent.alias("_to")).distinct()
+        .join(nodes.select(F.col(id_col).alias("_to")), "_to", "left_anti").withColumn("_absent", F.lit(True))
     )
-    walked = _descend(nodes, seeds, id_col, parent_col, None, broadcast_rows, tag="_walk")
-    pointers = nodes.select(id_col, parent_col)
-    missing = pointers.join(walked.where(F.col("_walk") == "missing").select(id_col), id_col, "left_semi").select(
-        id_col, parent_col, F.lit("missing_supervisor").alias("reason"))
-    cycles = pointers.join(walked.select(id_col), id_col, "left_anti").select(
-        id_col, parent_col, F.lit("cycle").alias("reason"))
-    return missing.unionByName(cycles)
+    ending = F.when(parent.isNull(), "root").when(F.col("_absent"), "missing_supervisor")
+    state = nodes.select(id_col, parent_col, parent.alias("_to")).join(absent, "_to", "left").select(
+        id_col, parent_col, "_to", ending.alias("_end"))
+    schema, before = state.schema, None
+    while True:
+        folder = work_dir(spark, "pointers")
+        state.write.parquet(folder)
+        state = spark.read.schema(schema).parquet(folder)
+        left = state.where("_end IS NULL").count()
+        if left in (0, before):
+            break
+        before = left
+        above = state.select(F.col(id_col).alias("_to"), F.col("_to").alias("_next"), F.col("_end").alias("_above"))
+        state = state.where("_end IS NOT NULL").unionByName(
+            state.where("_end IS NULL").join(above, "_to").select(
+                id_col, parent_col, F.col("_next").alias("_to"), F.col("_above").alias("_end")))
+    reason = F.coalesce("_end", F.lit("cycle"))
+    return state.select(id_col, parent_col, reason.alias("reason")).where("reason <> 'root'")
 
 
 NURSE_HIERARCHY_LEVELS_SQL = """
@@ -145,7 +125,6 @@ WITH RECURSIVE h AS (
   UNION ALL
   SELECT n.nurse_id, n.last_name, n.first_name, n.department_id, n.supervisor_id, h.level + 1
   FROM nurses n JOIN h ON n.supervisor_id = h.nurse_id
-  WHERE h.level < 1000
 )
 SELECT nurse_id, last_name, first_name, department_id, supervisor_id, CAST(level AS INTEGER) AS level FROM h
 """

@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careflow import schemas
 from careflow.operators import changes, counts, hierarchy, integrity, ledger, stats
 from careflow.operators.generate import generate_visits as generate_visit_rows
-from careflow.plans import legacy, load as loading, reports
+from careflow.plans import legacy, load as loading, records, reports
 from careflow.session import work_dir
 from careflow.sources.store import TableStore
 from careflow.sources.tables import load, load_tables, table_path
@@ -132,6 +133,17 @@ def patient_info(spark: SparkSession, root: str) -> DataFrame:
     return spark.table("patient_info")
 
 
+def patient_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient's personal details, visits, medications and diagnoses in one row."""
+    return records.patient_records(**load_tables(spark, root, [
+        "patients", "rooms", "departments", "patient_visits", "visits", "patient_medications", "medications", "diagnoses"]))
+
+
+def patient_return_visits(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Each patient's visit days, with the time since the last one and whether it is at most ``days``."""
+    return records.patient_return_visits(load(spark, root, "patient_visits"), load(spark, root, "visits"), days)
+
+
 # Counts -----------------------------------------------------------------------
 
 def count_visits(spark: SparkSession, root: str, duration: int | None = 60) -> DataFrame:
@@ -243,17 +255,16 @@ def dosage_rejections(spark: SparkSession, root: str) -> DataFrame:
     return ledger.dosage_rejections(_stored_ledger(spark, root)[2])
 
 
-def _append_changes(store: TableStore, rows: DataFrame) -> DataFrame:
+def _append_changes(store: TableStore, rows: DataFrame, source: str) -> None:
     store.create_table("medication_changes", schemas.MEDICATION_CHANGES)
-    store.append(rows, "medication_changes")
-    return rows
+    store.append(changes.log_rows(rows, source), "medication_changes")
 
 
-def withdrawal_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    """Audit rows of withdrawals that changed a stock, appended to the change log."""
+def withdrawal_audit_log(spark: SparkSession, root: str, log: TableStore | None = None) -> DataFrame:
+    """Audit rows of withdrawals that changed a stock, appended to the change log (of ``log``, if given)."""
     store, medications, stored = _stored_ledger(spark, root)
     audit = store.materialize(ledger.withdrawal_audit(stored, medications), "withdrawal_audit")
-    _append_changes(store, audit)
+    _append_changes(log or store, audit, "withdrawal")
     return audit
 
 
@@ -263,7 +274,7 @@ def dosage_audit(spark: SparkSession, root: str, changed_at: dt.datetime | None
     after = store.materialize(ledger.dosage_balances(medications, stored), "medications_next")
     when = changed_at or dt.datetime.now().replace(microsecond=0)
     audit = store.materialize(changes.audit_changes(medications, after, when), "dosage_audit")
-    _append_changes(store, audit)
+    _append_changes(store, audit, "withdrawal")
     return audit
 
 
@@ -274,7 +285,8 @@ def take_dosage(spark: SparkSession, root: str, medication_id: int | None = 20,
     store = new_store(spark, "take_dosage")
     stored = store.materialize(next_version, "medications_next")
     when = dt.datetime.now().replace(microsecond=0)
-    _append_changes(store, changes.audit_changes(medications, stored, when))
+    taken = F.col("medication_id") == medication_id
+    _append_changes(store, changes.audit_changes(medications.where(taken), stored.where(taken), when), "withdrawal")
     return stored
 
 
@@ -288,24 +300,40 @@ def dosage_request_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 # Stock updates ----------------------------------------------------------------
 
-def dosage_audit_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Change log of the stock updates, appended to the change log table."""
+def dosage_audit_feed(spark: SparkSession, root: str, log: TableStore | None = None) -> DataFrame:
+    """Change log of the stock updates, appended to the change log table (of ``log``, if given)."""
     t = load_tables(spark, root, ["medications", "dosage_updates"])
     store = new_store(spark, "audit_feed")
     feed = store.materialize(changes.audit_feed(t["medications"], t["dosage_updates"]), "dosage_audit_feed")
-    _append_changes(store, feed)
+    _append_changes(log or store, feed, "update")
     return feed
 
 
+def medication_changes_log(spark: SparkSession, root: str, log: TableStore | None = None) -> DataFrame:
+    """The change log after withdrawals and updates have added to it; a lasting ``log`` keeps what it held."""
+    log = log or new_store(spark, "changes")
+    withdrawal_audit_log(spark, root, log)
+    dosage_audit_feed(spark, root, log)
+    return log.table("medication_changes")
+
+
 def medications_apply_updates(spark: SparkSession, root: str) -> DataFrame:
     """Medications after merging the stock updates, stored as the new version."""
     t = load_tables(spark, root, ["medications", "dosage_updates"])
     store = new_store(spark, "apply_updates")
     merged = store.materialize(changes.apply_updates(t["medications"], t["dosage_updates"]), "medications_next")
-    _append_changes(store, changes.audit_feed(t["medications"], t["dosage_updates"]))
+    _append_changes(store, changes.audit_feed(t["medications"], t["dosage_updates"]), "update")
     return merged
 
 
+MEDICATION_CHANGES_LOG_SQL = f"""
+SELECT 'withdrawal' AS source, seq, medication_id, name, dosage_before, dosage_after, change_time
+FROM ({ledger.WITHDRAWAL_AUDIT_LOG_SQL})
+UNION ALL
+SELECT 'update', seq, medication_id, name, dosage_before, dosage_after, change_time
+FROM ({changes.DOSAGE_AUDIT_FEED_SQL})
+"""
+
 
 # Loading, snapshots and the legacy script -------------------------------------
 
@@ -332,6 +360,10 @@ def legacy_script_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_visits(spark: SparkSession, root: str, n: int = 10, seed: int = 0,
-                    start_date: dt.date | None = None) -> DataFrame:
-    """``n`` reproducible random visits for patients drawn from the patients table."""
-    return generate_visit_rows(spark, load(spark, root, "patients"), n=n, seed=seed, start_date=start_date)
+                    start_date: dt.date | None = None, store: TableStore | None = None) -> DataFrame:
+    """``n`` reproducible random visits for patients drawn from the patients table, appended to ``new_visits``."""
+    store = store or new_store(spark, "visits")
+    rows = generate_visit_rows(spark, load(spark, root, "patients"), n=n, seed=seed, start_date=start_date)
+    store.create_table("new_visits", schemas.NEW_VISITS)
+    store.append(rows, "new_visits")
+    return rows

@@ -83,8 +83,10 @@ def run_legacy_script(
     medications = store.table("medications")
     try:
         next_version = store.materialize(ledger.take_dosage(medications, medication_id, amount), "medications_next")
-        audit = changes.audit_changes(medications, next_version, dt.datetime.now().replace(microsecond=0))
-        store.append(audit, "medication_changes")
+        taken = F.col("medication_id") == medication_id
+        audit = changes.audit_changes(
+            medications.where(taken), next_version.where(taken), dt.datetime.now().replace(microsecond=0))
+        store.append(changes.log_rows(audit, "withdrawal"), "medication_changes")
         record("take_dosage", "ok", f"medication {medication_id}, amount {amount}",
                store.table("medication_changes").count())
     except ledger.DosageRefused as refused:

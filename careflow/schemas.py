@@ -43,7 +43,7 @@ DOSAGE_REQUESTS = _schema(
 
 NEW_VISITS = _schema(("patient_id", L), ("visit_date", T.DateType()), ("visit_duration", I))
 MEDICATION_CHANGES = _schema(
-    ("medication_id", L), ("name", S), ("dosage_before", I), ("dosage_after", I),
+    ("source", S), ("seq", L), ("medication_id", L), ("name", S), ("dosage_before", I), ("dosage_after", I),
     ("change_time", T.TimestampNTZType()),
 )
 
