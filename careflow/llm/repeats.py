@@ -28,7 +28,9 @@ from careflow.session import ship_package
 
 GRAM = 16
 SLICE = 1 << 20
-# Surroundings that one transform covers; larger groups are compared by window hashes.
+# Small groups share a transform until it covers so many surroundings, which processor caches still hold.
+TOGETHER = 1000
+# Groups of more surroundings are compared by window hashes.
 GROUP = 8192
 
 
@@ -179,7 +181,7 @@ def _compare(min_length: int):
         waiting: list[tuple] = []
         for batch in batches:
             for row in zip(*(batch[c].to_pylist() for c in ("seed", "around", "before", "after")), strict=True):
-                if len(waiting) >= GROUP and row[0] != waiting[-1][0]:
+                if len(waiting) >= TOGETHER and row[0] != waiting[-1][0]:
                     yield result(waiting)
                     waiting = []
                 waiting.append(row)
