@@ -240,11 +240,12 @@ def repeated_spans(texts: DataFrame, min_length: int) -> DataFrame:
     anchors = stored(
         texts.mapInArrow(_find_anchors(min_length), "key long, at long, seed long, around long, left int, right int"),
         "anchors")
-    seeds = (
+    # Written first, so that the join may split a seed that very many anchors share.
+    seeds = stored(
         anchors.groupBy("seed")
         .agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
-        .where("n > 1").select("seed", (F.col("least") != F.col("most")).alias("differ"))
-    )
+        .where("n > 1").select("seed", (F.col("least") != F.col("most")).alias("differ")),
+        "repeated-seeds")
     again = stored(anchors.join(seeds, "seed"), "repeated-anchors")
     whole = [F.col("key"), (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end")]
     alike = again.where(~F.col("differ") & (F.col("left") + F.col("right") >= min_length)).select(*whole)
@@ -269,12 +270,14 @@ def repeated_spans(texts: DataFrame, min_length: int) -> DataFrame:
     compared = compared.unionByName(
         windows.join(shared, ["seed", "start", "window"])
         .select("seed", "around", "start", (F.col("start") + min_length).alias("end")))
-    copied = differing.where("n > 1").select("seed", "around", F.lit(None).cast("long").alias("start"), F.lit(None).cast("long").alias("end"))
-    parts = stored(compared.unionByName(copied), "repeated-parts")
+    copied = differing.where("n > 1").select(
+        "seed", "around", (-F.col("one.left")).cast("long").alias("start"), F.col("one.right").cast("long").alias("end"))
+    # All repeated strings around an anchor hold its seed, so together they are one span.
+    parts = stored(
+        compared.unionByName(copied).groupBy("seed", "around").agg(F.min("start").alias("start"), F.max("end").alias("end")),
+        "repeated-parts")
     partly = again.where("differ").join(parts, ["seed", "around"]).select(
-        "key",
-        (F.col("at") + F.coalesce("start", -F.col("left"))).alias("start"),
-        (F.col("at") + F.coalesce("end", "right")).alias("end"))
+        "key", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
     return alike.unionByName(partly.where(F.col("end") - F.col("start") >= min_length))
 
 
