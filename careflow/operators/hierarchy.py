@@ -118,6 +118,74 @@ def hierarchy_unreachable(
     return state.select(id_col, parent_col, reason.alias("reason")).where("reason <> 'root'")
 
 
+def _written(state: DataFrame) -> DataFrame:
+    """Write one step's state to the shared checkpoint folder and read it back."""
+    folder = work_dir(state.sparkSession, "pointers")
+    state.write.parquet(folder)
+    return state.sparkSession.read.schema(state.schema).parquet(folder)
+
+
+def _cycles(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """``(id, cycle)`` of the rows that lie on a cycle, which is named by its least id.
+
+    Pointers double their reach until they lead nowhere but to rows on cycles
+    and no least id met on the way gets smaller.
+    """
+    looping = hierarchy_unreachable(nodes, id_col, parent_col).where("reason = 'cycle'")
+    state = _written(looping.select(F.col(id_col).alias("id"), F.col(parent_col).alias("to"), F.col(id_col).alias("cycle")))
+    before = None
+    while True:
+        now = state.agg(F.count_distinct("to"), F.sum(F.col("cycle").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+        ahead = state.select(F.col("id").alias("to"), F.col("to").alias("next"), F.col("cycle").alias("ahead"))
+        state = _written(state.join(ahead, "to").select(
+            "id", F.col("next").alias("to"), F.least("cycle", "ahead").alias("cycle")))
+    return _written(state.join(state.select(F.col("to").alias("id")), "id", "left_semi").select("id", "cycle"))
+
+
+def team_sizes(nodes: DataFrame, id_col: str = "nurse_id", parent_col: str = "supervisor_id") -> DataFrame:
+    """``(id, direct_reports, team_size)``: the other rows right below each row, and at any depth below it.
+
+    Rows on a cycle are below each other, so each has the whole cycle and all
+    below it in its team. Every step adds up the rows within twice the distance
+    of the step before, so deep chains take logarithmically many. Ids must be unique.
+    """
+    pointers = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("to"))
+    cycles = _cycles(nodes, id_col, parent_col)
+    # With the pointers of cycle rows cut, what is left is a forest.
+    cut = pointers.join(cycles, "id", "left").select("id", F.when(F.col("cycle").isNull(), F.col("to")).alias("to"))
+    state = _written(cut.withColumn("size", F.lit(1).cast("long")))
+    while not (moving := state.where("to IS NOT NULL")).isEmpty():
+        gained = moving.groupBy("to").agg(F.sum("size").alias("gained")).withColumnRenamed("to", "id")
+        ahead = state.select(F.col("id").alias("to"), F.col("to").alias("next")).where("next IS NOT NULL")
+        moved = moving.join(ahead, "to", "left").select("id", F.col("next").alias("to"), "size")
+        state = _written(
+            moved.unionByName(state.where("to IS NULL")).join(gained, "id", "left")
+            .select("id", "to", (F.col("size") + F.coalesce("gained", F.lit(0))).alias("size")))
+    whole = cycles.join(state, "id").groupBy("cycle").agg(F.sum("size").alias("whole"))
+    direct = pointers.where("to <> id").groupBy("to").agg(F.count("*").alias("direct")).withColumnRenamed("to", "id")
+    return (
+        state.join(cycles.join(whole, "cycle"), "id", "left").join(direct, "id", "left")
+        .select(F.col("id").alias(id_col), F.coalesce("direct", F.lit(0)).alias("direct_reports"),
+                (F.coalesce("whole", "size") - 1).alias("team_size"))
+    )
+
+
+NURSE_TEAM_SIZES_SQL = """
+WITH RECURSIVE chains AS (
+  SELECT nurse_id, supervisor_id AS above FROM nurses WHERE supervisor_id IS NOT NULL
+  UNION
+  SELECT c.nurse_id, n.supervisor_id FROM chains c JOIN nurses n ON c.above = n.nurse_id
+  WHERE n.supervisor_id IS NOT NULL
+),
+direct AS (SELECT supervisor_id, count(*) AS reports FROM nurses WHERE supervisor_id <> nurse_id GROUP BY ALL),
+teams AS (SELECT above, count(*) AS members FROM chains WHERE above <> nurse_id GROUP BY ALL)
+SELECT n.nurse_id, coalesce(d.reports, 0) AS direct_reports, coalesce(t.members, 0) AS team_size
+FROM nurses n LEFT JOIN direct d ON d.supervisor_id = n.nurse_id LEFT JOIN teams t ON t.above = n.nurse_id
+"""
+
 NURSE_HIERARCHY_LEVELS_SQL = """
 WITH RECURSIVE h AS (
   SELECT nurse_id, last_name, first_name, department_id, supervisor_id, 1 AS level

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from careflow import schemas
 from careflow.operators import changes, counts, hierarchy, integrity, ledger, stats
 from careflow.operators.generate import generate_visits as generate_visit_rows
-from careflow.plans import legacy, load as loading, records, reports
+from careflow.plans import legacy, load as loading, records, repair, reports
 from careflow.session import work_dir
 from careflow.sources.store import TableStore
 from careflow.sources.tables import load, load_tables, table_path
@@ -182,8 +182,18 @@ def nurse_hierarchy_unreachable(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.hierarchy_unreachable(load(spark, root, "nurses"))
 
 
+def nurse_team_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """How many nurses each nurse supervises, directly and at any depth."""
+    return hierarchy.team_sizes(load(spark, root, "nurses"))
+
+
 # Integrity --------------------------------------------------------------------
 
+def base_tables_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Store the loadable rows of the base tables and set aside all others with their reason."""
+    return repair.repair_base_tables(spark, root, new_store(spark, "repaired"))
+
+
 def required_column_nulls(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts of the ten declared-required columns."""
     return integrity.null_counts(load_tables(spark, root, schemas.BASE_TABLES), schemas.REQUIRED_COLUMNS)
