@@ -35,7 +35,8 @@ def warc_records(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFr
         pages.select("page_id", record.alias("record")), F.octet_length("record"), [F.col("page_id"), F.xxhash64("record")]
     ).withColumn("archive", F.floor(F.col("before") / archive_bytes))
     starts = laid.groupBy("archive").agg(F.min("before").alias("start"))
-    return laid.join(starts, "archive").select(
+    # One row for each archive, some hundred thousand for 100 TB; the records stay where they are.
+    return laid.join(F.broadcast(starts), "archive").select(
         "archive", (F.col("before") - F.col("start")).alias("offset"), "row.page_id", "row.record")
 
 
