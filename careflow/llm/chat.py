@@ -1,8 +1,8 @@
 """Bring conversations of any known layout into turns, and format them for training.
 
-A fingerprint, the hash of a table's nested field paths, selects the mapping that
-turns its records into turns. Tables that hold records of several layouts, as
-Spark reads them from mixed JSON lines, get a fingerprint for each record.
+A fingerprint, the hash of a layout's nested field paths, selects the mapping that
+turns records into turns. Tables that hold records of several layouts, as Spark
+reads them from mixed JSON lines, get a fingerprint for each record.
 """
 
 from __future__ import annotations
@@ -79,28 +79,52 @@ def _turns(layout: Layout) -> Column:
     return F.array(*[turn(F.lit(i), F.lit(role), F.col(field)) for i, (role, field) in enumerate(layout.fields)])
 
 
+def _fitting(layouts: dict[str, Layout]) -> Column:
+    """The fingerprint of the layout that fits a record best, or NULL if all fields of all layouts are empty.
+
+    Layouts whose fields are all filled go first, of them those that hold a
+    whole list or a single turn; then the one with the most filled fields.
+    """
+    def rank(key: str, layout: Layout) -> Column:
+        paths = layout.paths()
+        if layout.list_field:
+            filled = F.when(F.size(layout.list_field) > 0, len(paths)).otherwise(0)
+        else:
+            filled = sum((F.col(p).isNotNull().cast("int") for p in paths), F.lit(0))
+        whole = filled == len(paths)
+        return F.when(filled > 0, F.struct(
+            whole.alias("whole"), (whole & F.lit(not layout.fields)).alias("plain"), filled.alias("filled"),
+            (filled - len(paths)).alias("missing"), F.lit(key).alias("key")))
+
+    return F.array_max(F.array(*[rank(*x) for x in layouts.items()]))["key"]
+
+
 def canonical_turns(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """The turns of all records: the id column, ``turn``, ``role`` and ``text``.
+    """The turns of all records: the id column, ``turn``, ``role``, ``text`` and ``layout``.
 
-    Fields that no layout knows are ignored. If the table's own fingerprint is
-    that of a layout, all its records follow that; else each record is matched by
-    the fields that aren't NULL, and one that matches no layout has no turns.
+    A layout is possible if the table has all its fields; further fields are
+    ignored. If one possible layout covers the others, all records follow it; else
+    each record follows the one that fits its filled fields best. NULL texts are
+    turns too. ``layout`` is the fingerprint of the layout; a record that fits none,
+    or whose list of turns is empty, comes as one row with nothing but its id.
     """
-    known = {path for layout in LAYOUTS for path in layout.paths()}
-    layouts = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
-    present = [p for p in field_paths(records.drop(id_col).schema) if p in known]
-    whole = layouts.get(fingerprint(present))
+    present = set(field_paths(records.drop(id_col).schema))
+    layouts = {fingerprint(layout.paths()): layout for layout in LAYOUTS if set(layout.paths()) <= present}
+    covered = {path for layout in layouts.values() for path in layout.paths()}
+    whole = next((key for key, layout in layouts.items() if set(layout.paths()) == covered), None)
     if whole:
-        turns = _turns(whole)
+        listed = layouts[whole].list_field
+        own = F.when(F.size(listed) > 0, F.lit(whole)) if listed else F.lit(whole)
     else:
-        paths = F.array_compact(F.array(*[
-            F.when(F.col(p.split("[")[0]).isNotNull(), F.lit(p)) for p in sorted(present)]))
-        own = F.sha2(F.array_join(paths, "\n"), 256)
-        turns = F.coalesce(*[
-            F.when(own == key, _turns(layout)) for key, layout in layouts.items() if set(layout.paths()) <= set(present)],
-            F.array().cast("array<struct<turn:long,role:string,text:string>>"))
+        own = _fitting(layouts) if layouts else F.lit(None).cast("string")
+    nothing = F.lit(None).cast("array<struct<turn:long,role:string,text:string>>")
+    turns = F.coalesce(*[F.when(F.col("layout") == key, _turns(layout)) for key, layout in layouts.items()
+                         if whole in (None, key)], nothing)
     role = F.coalesce(*[F.when(F.col("role") == old, new) for old, new in ROLES.items()], "role")
-    return records.select(id_col, F.inline(turns)).withColumn("role", role)
+    return (
+        records.select(id_col, own.alias("layout"), *sorted({p.split("[")[0] for p in covered}))
+        .select(id_col, "layout", F.inline_outer(turns))
+        .select(id_col, "turn", role.alias("role"), "text", "layout"))
 
 
 def escape(text: Column) -> Column:
@@ -129,8 +153,11 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", learn_role:
     ``learn_role``. Control strings in texts are escaped, so only the template marks
     turns, and :func:`read_turns` gets every text back. NULL roles and texts are
     empty. Turns of equal number are ordered by role and text; repeated rows are
-    turns of their own.
+    turns of their own. Rows whose ``layout`` is NULL, if there is such a column, hold
+    no turn and are left out.
     """
+    if "layout" in turns.columns:
+        turns = turns.where(F.col("layout").isNotNull())
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     pieces = turns.select(
         F.col(id_col), "turn", role.alias("role"), text.alias("text"),

@@ -183,6 +183,24 @@ def test_conversations_round_trip(spark):
     assert 5 not in read
 
 
+def test_turns_survive_further_fields_and_missing_texts(spark):
+    # Made-up records.
+    def turns(rows, schema):
+        found = chat.canonical_turns(spark.createDataFrame(rows, "conv_id long, " + schema)).collect()
+        return sorted(((r["conv_id"], r["turn"], r["role"], r["text"], r["layout"] is not None) for r in found), key=str)
+
+    assert turns([(1, "do", "this", "done", "do this done")], "instruction string, input string, output string, text string") == [
+        (1, 0, "user", "do", True), (1, 1, "user", "this", True), (1, 2, "assistant", "done", True)]
+    assert turns([(1, 0, "user", "hi", "p", None), (1, 1, "gpt", None, None, "s")],
+                 "turn long, role string, text string, prompt string, system string") == [
+        (1, 0, "user", "hi", True), (1, 1, "assistant", None, True)]
+    assert turns([(1, "q", None, None, None), (2, None, None, [("user", "hi")], "s"), (3, None, None, None, None), (4, "q", "a", [], "s")],
+                 "prompt string, response string, messages array<struct<role:string,content:string>>, system string") == [
+        (1, 0, "user", "q", True), (1, 1, "assistant", None, True), (2, 0, "user", "hi", True), (3, None, None, None, False),
+        (4, 0, "system", "s", True), (4, 1, "user", "q", True), (4, 2, "assistant", "a", True)]
+    assert turns([(1, "x")], "other string") == [(1, None, None, None, False)]
+
+
 def test_fixity_finds_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "é" * (i * 37 % 900)) for i in range(300)] + [(300, None, None)],
                                   "page_id long, url string, html string")
