@@ -145,11 +145,26 @@ def test_benchmark_leaks(spark, docs):
     items = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
     rows = table(spark, [(1, item, "a"), (2, "before " + edited + " after", "a"), (3, item[:100], "a"), (4, None, "a"), (5, "too short", "a")])
     found = {r["doc_id"]: r["edits"] for r in decontaminate.benchmark_leaks(rows, items).collect()}
-    assert found[1] == 0 and 0 < found[2] <= 5 and set(found) == {1, 2}
+    assert found[1] == found[3] == found[5] == 0 and 0 < found[2] <= 5 and set(found) == {1, 2, 3, 5}
     assert decontaminate.benchmark_leaks(empty(docs), items).count() == 0
     assert decontaminate.benchmark_leaks(docs, items.where("false")).count() == 0
 
 
+def test_parts_and_short_items_are_found_where_they_stand():
+    item, other = PROSE[100:490].encode(), PROSE[900:1100].encode()
+    index = decontaminate.ItemIndex([(1, item), (2, b"Who is it?"), (3, other), (4, b" "), (5, "été".encode())])
+    half, edited = item[:195], item[150:200] + b"##" + item[202:390]
+    texts = [b"x " * 50 + half, item[195:] + b" y" * 50, b"- " + edited + b" -", item[:70], b"so, who\nis it?", b"who is it?s awho is it?",
+             other + item[:120], "un été, étés".encode()]
+    assert sorted(index.find(texts)) == [
+        (0, 1, 100, 295, 0), (1, 1, 0, 195, 0), (2, 1, 2, 242, 2), (4, 2, 4, 14, 0), (5, 2, 0, 10, 0), (6, 1, 200, 320, 0), (6, 3, 0, 200, 0),
+        (7, 5, 3, 8, 0)]
+    for missing in range(30):
+        split = [b"x " * 50 + half, item[195 + missing:] + b" y" * 50]
+        assert sorted(f[:2] for f in index.find(split)) == [(0, 1), (1, 1)]
+    assert list(decontaminate.ItemIndex([(2, b"Who is it?")]).find([b"", b"no"])) == []
+
+
 def test_quality_learns_from_document_labels(spark):
     # Made-up rows: bad ones hold one passage of shouting among plain ones.
     plain = PROSE[:3000]
