@@ -3,7 +3,8 @@
 Patterns find the plain cases. Beyond them, any long token of mixed letters and
 digits is a candidate: its hash is counted over the distinct repositories and
 owners of the whole corpus. A value that many owners share is a copied example;
-one that stays with its owner looks live and is reported as well.
+one that stays with its owner, or with a few that copied from it, looks live and
+is reported as well, however often it is repeated there.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
-# A live credential belongs to one owner; copies within few repositories are normal.
-MAX_OWNERS = 1
-MAX_REPOSITORIES = 5
+# A live credential belongs to one owner, but copies of its text get to others; only what more owners hold is an example.
+MAX_OWNERS = 5
 
 
 def matches(text: Column, pattern: str, group: int) -> Column:
@@ -60,8 +60,8 @@ def find_credentials(
     start of ``start``, ``rank`` (order of the kinds), ``kind``, ``end`` (exclusive, in
     code points), ``value_sha256``, ``owners`` and ``repositories`` (how many hold
     the value). Kinds are those of ``PATTERNS``, always reported, and ``live``: other
-    candidate values that at most ``MAX_OWNERS`` owners and ``MAX_REPOSITORIES``
-    repositories hold. A repository belongs to an owner; NULL owners or
+    candidate values that at most ``MAX_OWNERS`` owners hold, in any number of
+    repositories. A repository belongs to an owner; NULL owners or
     repositories count as one each. A NULL text has no spans, and repeated rows
     are reported each.
     """
@@ -96,8 +96,7 @@ def find_credentials(
         "span.start", "span.rank", "span.kind", "span.end", "value_sha256", "owners", "repositories")))
     reported = (
         spans.withColumn("value_sha256", F.col("span.value_sha256")).join(ownership, "value_sha256")
-        .where((F.col("span.kind") != "live")
-               | ((F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)))
+        .where((F.col("span.kind") != "live") | (F.col("owners") <= MAX_OWNERS))
         .groupBy("row").agg(known.alias("spans"))
     )
     empty = F.array().cast(reported.schema["spans"].dataType)

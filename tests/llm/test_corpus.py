@@ -139,6 +139,14 @@ def test_credentials(spark, docs):
     assert credentials.find_credentials(docs).count() == 11 and credentials.find_credentials(empty(docs)).count() == 0
 
 
+def test_copies_of_a_text_do_not_hide_its_credential(spark):
+    # Made-up credential.
+    text = "key Zk3" + "aB9x" * 6
+    rows = [(i, text, "a") for i in range(9)] + [(9, text, "b")]
+    found = credentials.find_credentials(table(spark, rows)).collect()
+    assert [[s["kind"] for s in r["spans"]] for r in found] == [["live"]] * 10
+
+
 def test_benchmark_leaks(spark, docs):
     item = PROSE[100:300]
     edited = item[:50].upper() + "zz" + item[52:120] + item[123:]
