@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import credentials, decontaminate, mixing, near_copies, quality, repeats, shards
+from careflow.llm import collocations, credentials, decontaminate, metric_tree, mixing, near_copies, quality, repeats, shards
 from careflow.llm.digest_index import DigestIndex
 from careflow.session import unique_name
 from careflow.sources.tables import load
@@ -89,3 +89,13 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every place where a document holds a benchmark item, exact or slightly edited."""
     return decontaminate.benchmark_leaks(load(spark, root, "documents"), load(spark, root, "benchmark"))
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five other vectors with the highest inner products, for every 50th id."""
+    return metric_tree.top_matches(load(spark, root, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0, k=5)
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(load(spark, root, "documents"))

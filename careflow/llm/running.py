@@ -82,3 +82,18 @@ def running_totals(rows: DataFrame, size: Column, order: Sequence[Column]) -> Da
         (F.col("position") + F.col("rows_before")).alias("position"),
         (F.col("before") + F.col("size_before")).alias("before"),
     )
+
+
+def group_ranks(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """Number the rows of every group in an order, from 0, without gathering a group in one task.
+
+    Returns ``row`` (a struct of all input columns), ``group`` (NULL is a group
+    too), ``rank`` and ``members`` (the number of rows in the group).
+    """
+    placed = running_totals(rows, F.lit(0), [F.col(group), *order]).select("row", F.col("row")[group].alias("group"), "position")
+    # Written first, so that Spark knows its size: few groups are broadcast, many are merged.
+    groups = stored(
+        placed.groupBy("group").agg(F.min("position").alias("first"), F.count("*").alias("members"))
+        .withColumnRenamed("group", "of"), "groups")
+    return placed.join(groups, F.col("group").eqNullSafe(F.col("of"))).select(
+        "row", "group", (F.col("position") - F.col("first")).alias("rank"), "members")
