@@ -2,30 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careflow.llm.running import group_ranks
 from careflow.llm.storage import stored
+from careflow.session import ship_package
 
 PIECE_END = r"[.,;:!?\x0A-\x0D]"
 BLANKS = r"[\x20\x09]+"
 SCALE = 1_000_000
+# Windows that a task holds at once to combine equal ones.
+COMBINED_ROWS = 2_000_000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def phrase_counts(docs: DataFrame, longest: int) -> DataFrame:
-    """How often every phrase of up to ``longest`` words occurs, per language.
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal windows of a task as one, sorted so that they compress well."""
+    waiting, rows = [], 0
+
+    def combined() -> Iterator[pa.RecordBatch]:
+        counted = pa.Table.from_batches(waiting).group_by(["head", "tail"], use_threads=False).aggregate([([], "count_all")])
+        yield from counted.rename_columns(["head", "tail", "f"]).sort_by(
+            [("head", "ascending"), ("tail", "ascending")]).to_batches(max_chunksize=10_000)
+
+    for batch in batches:
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= COMBINED_ROWS:
+            yield from combined()
+            waiting, rows = [], 0
+    if rows:
+        yield from combined()
+
+
+def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Every phrase of up to ``longest`` words that a language has ``least`` times or more.
 
     Every word opens one window of the longest size, padded where its piece
-    ends. Only these windows are counted; a roll-up over their columns adds
-    them up to the counts of all shorter phrases. Returns ``lang, phrase,
-    words, f``; the row without words counts all words of the language.
+    ends, and only these windows are counted. In a window that is too rare, the
+    last word is blanked, and then that before it: it can be in no result, but
+    still counts for the phrases it opens. A roll-up over the few windows left
+    adds up the counts of all shorter phrases. Returns ``lang, phrase, words,
+    f``; the row without words counts all words of the language.
     """
+    ship_package(docs.sparkSession)
     pieces = F.explode(F.split(F.translate("text", CAPITALS, SMALL), PIECE_END))
     names = [f"word{i}" for i in range(longest)]
+    *first, last = names
     leads = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))) for i in range(longest)]
     windows = (
         docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), pieces.alias("piece"))
@@ -33,10 +60,21 @@ def phrase_counts(docs: DataFrame, longest: int) -> DataFrame:
         .select("lang", F.explode(F.arrays_zip(*[lead.alias(name) for lead, name in zip(leads, names, strict=True)])).alias("window"))
         .select("lang", *[F.coalesce(F.col("window")[name], F.lit("")).alias(name) for name in names])
     )
-    longest_first = windows.groupBy("lang", *names).agg(F.count("*").alias("f"))
-    rolled = longest_first.rollup("lang", *names).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
+    # Dealt out by all but the last word, so that what follows needs no other shuffle until the roll-up.
+    dealt = (
+        windows.select(F.concat_ws(" ", *first, "lang").alias("head"), F.col(last).alias("tail"))
+        .mapInArrow(_combined, "head string, tail string, f long").repartition("head")
+    )
+    counted = dealt.groupBy("head", "tail").agg(F.sum("f").alias("f")).withColumn(
+        "of_head", F.sum("f").over(Window.partitionBy("head")))
+    parts = F.split("head", " ", longest)
+    blanked = counted.select(
+        parts[longest - 1].alias("lang"), *[parts[i].alias(name) for i, name in enumerate(first[:-1])],
+        F.when(F.col("of_head") >= least, parts[longest - 2]).otherwise("").alias(first[-1]),
+        F.when(F.col("f") >= least, F.col("tail")).otherwise("").alias(last), "f")
+    rolled = blanked.rollup("lang", *names).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
     words = F.array_compact(F.array(*names))
-    return rolled.where(~F.array_contains(words, "")).select(
+    return rolled.where(~F.array_contains(words, "") & ((F.col("f") >= least) | (F.size(words) == 0))).select(
         "lang", F.array_join(words, " ").alias("phrase"), F.size(words).alias("words"), "f")
 
 
@@ -64,7 +102,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     r, n, score``: the counts of the phrase, of the parts of its weakest cut
     and of all words of the language.
     """
-    counts = stored(phrase_counts(docs, longest).where(f"f >= {least} OR words = 0"), "phrases")
+    counts = stored(phrase_counts(docs, longest, least), "phrases")
     candidates = counts.where("words > 1").withColumnRenamed("f", "a")
     cut, words = F.col("cut"), F.col("words")
     cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), words - 1))).select(
