@@ -72,7 +72,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
         parts[longest - 1].alias("lang"), *[parts[i].alias(name) for i, name in enumerate(first[:-1])],
         F.when(F.col("of_head") >= least, parts[longest - 2]).otherwise("").alias(first[-1]),
         F.when(F.col("f") >= least, F.col("tail")).otherwise("").alias(last), "f")
-    rolled = blanked.rollup("lang", *names).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
+    # Added up before the roll-up makes a row for each of its levels.
+    few = blanked.groupBy("lang", *names).agg(F.sum("f").alias("f"))
+    rolled = few.rollup("lang", *names).agg(F.sum("f").alias("f")).where("lang IS NOT NULL")
     words = F.array_compact(F.array(*names))
     return rolled.where(~F.array_contains(words, "") & ((F.col("f") >= least) | (F.size(words) == 0))).select(
         "lang", F.array_join(words, " ").alias("phrase"), F.size(words).alias("words"), "f")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow import schemas
-from careflow.operators import changes, counts, hierarchy, integrity, ledger, stats
+from careflow.operators import changes, counts, hierarchy, integrity, ledger, replay, stats
 from careflow.operators.generate import generate_visits as generate_visit_rows
 from careflow.plans import legacy, load as loading, records, repair, reports
 from careflow.session import work_dir
@@ -265,9 +265,9 @@ def dosage_rejections(spark: SparkSession, root: str) -> DataFrame:
     return ledger.dosage_rejections(_stored_ledger(spark, root)[2])
 
 
-def _append_changes(store: TableStore, rows: DataFrame, source: str) -> None:
+def _append_changes(store: TableStore, rows: DataFrame, source: str | None = None) -> None:
     store.create_table("medication_changes", schemas.MEDICATION_CHANGES)
-    store.append(changes.log_rows(rows, source), "medication_changes")
+    store.append(changes.log_rows(rows, source) if source else rows, "medication_changes")
 
 
 def withdrawal_audit_log(spark: SparkSession, root: str, log: TableStore | None = None) -> DataFrame:
@@ -336,6 +336,32 @@ def medications_apply_updates(spark: SparkSession, root: str) -> DataFrame:
     return merged
 
 
+def _stored_events(spark: SparkSession, root: str) -> tuple[TableStore, DataFrame, DataFrame]:
+    t = load_tables(spark, root, ["medications", "dosage_updates", "dosage_requests"])
+    store = new_store(spark, "stock_events")
+    return store, t["medications"], store.materialize(replay.stock_events(**{
+        "medications": t["medications"], "updates": t["dosage_updates"], "requests": t["dosage_requests"]}), "stock_events")
+
+
+def medication_stock_replay(spark: SparkSession, root: str, log: TableStore | None = None) -> DataFrame:
+    """The stock after updates and withdrawals in time order, as a new version; changes go to the change log (of ``log``, if given)."""
+    store, medications, events = _stored_events(spark, root)
+    _append_changes(log or store, replay.stock_changes(medications, events))
+    return store.materialize(replay.replayed_stock(medications, events), "medications_next")
+
+
+def medication_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a medication was out of stock, with the withdrawals refused meanwhile."""
+    return replay.stockouts(_stored_events(spark, root)[2])
+
+
+def medication_stock_at_visits(spark: SparkSession, root: str) -> DataFrame:
+    """For each day on which a patient visits, the stock of each of their medications that morning."""
+    t = load_tables(spark, root, ["patient_visits", "visits", "patient_medications"])
+    return records.stock_at_visits(
+        records.visit_days(t["patient_visits"], t["visits"]), t["patient_medications"], _stored_events(spark, root)[2])
+
+
 MEDICATION_CHANGES_LOG_SQL = f"""
 SELECT 'withdrawal' AS source, seq, medication_id, name, dosage_before, dosage_after, change_time
 FROM ({ledger.WITHDRAWAL_AUDIT_LOG_SQL})

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careflow.operators.replay import stock_on_mornings
+
 
 def _entries(rows: DataFrame, name: str, fields: list[str]) -> DataFrame:
     """The distinct entries of each patient as one sorted list."""
@@ -50,22 +52,38 @@ def visit_day(text: Column) -> Column:
     return F.when(iso.rlike(r"^(?!0000)\d{4}-\d{2}-\d{2}\z"), iso.try_cast("date"))
 
 
+def visit_days(patient_visits: DataFrame, visits: DataFrame) -> DataFrame:
+    """The distinct days on which each patient visits."""
+    dated = visits.select("visit_id", visit_day(F.col("visit_date")).alias("visit_day")).where("visit_day IS NOT NULL").distinct()
+    return (
+        patient_visits.where("patient_id IS NOT NULL").distinct().join(dated, "visit_id")
+        .select("patient_id", "visit_day").distinct())
+
+
 def patient_return_visits(patient_visits: DataFrame, visits: DataFrame, days: int = 30) -> DataFrame:
     """Each patient's distinct visit days with the visit day before, and whether it lies at most ``days`` back.
 
     Days are made distinct before the window, so a patient's part of it is no
     longer than the calendar.
     """
-    dated = visits.select("visit_id", visit_day(F.col("visit_date")).alias("visit_day")).where("visit_day IS NOT NULL").distinct()
-    visited = (
-        patient_visits.where("patient_id IS NOT NULL").distinct().join(dated, "visit_id")
-        .select("patient_id", "visit_day").distinct())
     previous = F.lag("visit_day").over(Window.partitionBy("patient_id").orderBy("visit_day"))
-    return visited.withColumn("previous_day", previous).withColumn(
+    return visit_days(patient_visits, visits).withColumn("previous_day", previous).withColumn(
         "days_since", F.date_diff("visit_day", "previous_day")
     ).withColumn("is_return", F.coalesce(F.col("days_since") <= days, F.lit(False)))
 
 
+def stock_at_visits(days: DataFrame, patient_medications: DataFrame, events: DataFrame) -> DataFrame:
+    """The stock of each of a patient's medications on the morning of each of their visit days.
+
+    Medications without stock events, so unknown ones, give no row.
+    """
+    links = patient_medications.where("patient_id IS NOT NULL AND medication_id IS NOT NULL").distinct()
+    wanted = days.join(links, "patient_id")
+    stock = stock_on_mornings(events, wanted.select("medication_id", F.col("visit_day").alias("day")))
+    return wanted.join(stock.withColumnRenamed("day", "visit_day"), ["medication_id", "visit_day"]).select(
+        "patient_id", "visit_day", "medication_id", "stock")
+
+
 PATIENT_RETURN_VISITS_SQL = r"""
 WITH texts AS (SELECT visit_id, trim(visit_date, ' ') AS t FROM visits),
 dated AS (
