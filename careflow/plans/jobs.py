@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from careflow import schemas
 from careflow.operators import changes, counts, hierarchy, integrity, ledger, replay, stats
 from careflow.operators.generate import generate_visits as generate_visit_rows
-from careflow.plans import legacy, load as loading, records, repair, reports
+from careflow.plans import discovery, legacy, load as loading, records, repair, reports
 from careflow.session import work_dir
 from careflow.sources.store import TableStore
 from careflow.sources.tables import load, load_tables, table_path
@@ -221,6 +221,11 @@ def medication_name_prefix_collisions(spark: SparkSession, root: str, n: int = 1
     return integrity.prefix_collisions(load(spark, root, "medications"), "medication_name", n)
 
 
+def reference_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the clinical tables that could be keys, and the columns that refer to them, found in the data."""
+    return discovery.discover_references(load_tables(spark, root, schemas.NAMESPACE_TABLES))
+
+
 # Table statistics -------------------------------------------------------------
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
