@@ -35,6 +35,8 @@ GAP = bytes(8 * (PART_EDITS + 2))
 BLOCK_BYTES = 4 << 20
 TEXT_BLOCK = 1 << 20
 TABLE_BITS = 22
+# Shared q-grams held at once, unless one item's length of text has more.
+HITS = 1 << 23
 # Added to diagonals, so that none is negative.
 SHIFT = 1 << 32
 
@@ -50,6 +52,24 @@ def grams(data: np.ndarray) -> np.ndarray:
     return packed
 
 
+def squeezed(data: np.ndarray) -> np.ndarray:
+    """Places of the bytes that remain when runs of spaces become one space, and runs of another sign three of it.
+
+    Indentation and ruled lines are alike in all source code and tables; their
+    q-grams would meet everywhere and say nothing. Letters, digits and longer characters stay.
+    """
+    again = np.zeros((3, len(data)), bool)
+    for i in range(3):
+        again[i, i + 1:] = data[i + 1:] == data[: max(0, len(data) - i - 1)]
+    word = (data > 127) | ((data >= 48) & (data <= 57)) | ((data >= 97) & (data <= 122)) | (data == 0)
+    return np.flatnonzero(~np.where(data == 32, again[0], again.all(axis=0) & ~word))
+
+
+def _squeeze(text: bytes) -> bytes:
+    data = np.frombuffer(text.translate(PLAIN), np.uint8)
+    return data[squeezed(data)].tobytes()
+
+
 def _slot(packed: np.ndarray) -> np.ndarray:
     return ((packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
@@ -104,10 +124,17 @@ class Texts:
     """Texts that are searched together."""
 
     def __init__(self, texts: list[bytes]):
-        self.data = np.frombuffer(GAP.join(texts).translate(PLAIN), np.uint8)
+        data = np.frombuffer(GAP.join(texts).translate(PLAIN), np.uint8)
         lengths = np.array([len(t) for t in texts], np.int64)
-        self.ends = np.cumsum(lengths + len(GAP)) - len(GAP)
-        self.begins = self.ends - lengths
+        ends = np.cumsum(lengths + len(GAP)) - len(GAP)
+        self.origin, self.first = squeezed(data), ends - lengths
+        self.data = data[self.origin]
+        self.begins, self.ends = np.searchsorted(self.origin, self.first), np.searchsorted(self.origin, ends)
+
+    def original(self, t: int, start: int, end: int) -> tuple[int, int]:
+        """A part of the squeezed text ``t`` as places in the text itself."""
+        places = self.origin[self.begins[t] + start: self.begins[t] + end]
+        return int(places[0] - self.first[t]), int(places[-1] - self.first[t]) + 1
 
     def between(self, low: int, high: int) -> range:
         """The texts that have bytes in ``[low, high)``."""
@@ -131,7 +158,7 @@ class ItemIndex:
     """The q-grams of a block of benchmark items, and the hashes of short ones."""
 
     def __init__(self, items: list[tuple[int, bytes]]):
-        plain = [(i, t.translate(PLAIN)) for i, t in items]
+        plain = [(i, _squeeze(t)) for i, t in items]
         self.short: dict[bytes, list[int]] = {}
         for i, t in plain:
             if len(t) < LEAST_ITEM_BYTES and t.strip():
@@ -147,6 +174,8 @@ class ItemIndex:
         lengths = np.array([len(t) for t in self.texts], np.int64)
         self.edits = (lengths * EDIT_RATE).astype(np.int64)
         self.least = lengths + 1 - GRAM - GRAM * self.edits
+        # No place of an item, with the bytes beside it that edits may lead to, is longer.
+        self.reach = int((lengths + 4 * self.edits).max(initial=0)) + 8 * (PART_EDITS + 1)
         found = [grams(t) for t in self.texts]
         packed = np.concatenate([np.zeros(0, np.uint64), *found])
         order = np.argsort(packed, kind="stable")
@@ -157,16 +186,30 @@ class ItemIndex:
         self.table = np.zeros(1 << TABLE_BITS, bool)
         self.table[_slot(self.grams)] = True
 
-    def shared(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Item, place in it and diagonal of every shared q-gram."""
+    def shared(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Item, place in it and diagonal of every shared q-gram.
+
+        They come in overlapping stretches of the text, so that every item lies
+        whole in one of them; mostly one stretch is all.
+        """
         packed = grams(data)
         at = np.flatnonzero(self.table[_slot(packed)])
         found = np.minimum(np.searchsorted(self.grams, packed[at]), len(self.grams) - 1)
         real = self.grams[found] == packed[at]
         at, found = at[real], found[real]
         counts = self.ends[found] - self.starts[found]
-        hit = np.arange(counts.sum()) + np.repeat(self.starts[found] - np.cumsum(counts) + counts, counts)
-        return self.item[hit], self.place[hit], np.repeat(at, counts) - self.place[hit]
+        so_far = np.cumsum(counts)
+        first = 0
+        while first < len(at):
+            before = so_far[first] - counts[first]
+            last = int(np.searchsorted(so_far, before + HITS, "right"))
+            last = max(last, int(np.searchsorted(at, at[first] + 2 * self.reach)))
+            n, held = counts[first:last], found[first:last]
+            hit = np.arange(n.sum()) + np.repeat(self.starts[held] - np.cumsum(n) + n, n)
+            yield self.item[hit], self.place[hit], np.repeat(at[first:last], n) - self.place[hit]
+            if last >= len(at):
+                return
+            first = int(np.searchsorted(at, at[last - 1] - self.reach))
 
     def bands(self, item: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """``(item, first diagonal, number of diagonals)`` of the bands with enough q-grams for a whole item."""
@@ -202,12 +245,29 @@ class ItemIndex:
     def find(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, int]]:
         """``(text, item id, start, end, edits)`` for every item, or long part of one, that a text holds."""
         joined = Texts(texts)
+        for t, i, start, end, edits in self.find_squeezed(joined):
+            yield t, i, *joined.original(t, start, end), edits
+
+    def find_squeezed(self, joined: Texts) -> Iterator[tuple[int, int, int, int, int]]:
         if self.short:
             yield from self.find_short(joined)
         if not self.texts:
             return
-        item, place, diagonal = self.shared(joined.data)
         found: dict[tuple[int, int], set[tuple[int, int, int]]] = {}
+        parts: dict[tuple[int, int], set[tuple[int, int, int]]] = {}
+        for item, place, diagonal in self.shared(joined.data):
+            self.find_whole(joined, item, diagonal, found)
+            self.find_parts(joined, item, place, diagonal, found, parts)
+        for (t, i), spans in found.items():
+            yield from ((t, self.ids[i], *span) for span in spans)
+        for (t, i), spans in parts.items():
+            whole = found.get((t, i), ())
+            # Neighbouring bands and stretches may see less of the same part.
+            yield from ((t, self.ids[i], *x) for x in spans if not any(y[0] <= x[0] and x[1] <= y[1] for y in whole) and not any(
+                y[0] <= x[0] and x[1] <= y[1] and (y[1] - y[0], -y[2]) > (x[1] - x[0], -x[2]) for y in spans))
+
+    def find_whole(self, joined: Texts, item: np.ndarray, diagonal: np.ndarray, found: dict) -> None:
+        """Add the places of whole items to ``found``."""
         for i, first, width in self.bands(item, diagonal):
             budget = int(self.edits[i])
             low, high = first - budget, first + width + len(self.texts[i]) + budget
@@ -215,7 +275,9 @@ class ItemIndex:
                 span = joined.place(t, self.texts[i], low, high, budget)
                 if span:
                     found.setdefault((t, i), set()).add(span)
-        parts: dict[tuple[int, int], set[tuple[int, int, int]]] = {}
+
+    def find_parts(self, joined: Texts, item: np.ndarray, place: np.ndarray, diagonal: np.ndarray, found: dict, parts: dict) -> None:
+        """Add the places of long parts of items to ``parts``."""
         for i, first, begin, end in self.part_bands(item, place, diagonal):
             width = 2 * (PART_EDITS + 1) + 2 * PART_EDITS
             slack = int(self.edits[i]) + width
@@ -235,12 +297,6 @@ class ItemIndex:
                 span = joined.place(t, self.texts[i][a:b], first + a - budget, first + b + width + budget, budget)
                 if span:
                     parts.setdefault((t, i), set()).add(span)
-        for (t, i), spans in found.items():
-            yield from ((t, self.ids[i], *span) for span in spans)
-        for (t, i), spans in parts.items():
-            # Neighbouring bands may see less of the same part.
-            yield from ((t, self.ids[i], *x) for x in spans if not any(
-                y[0] <= x[0] and x[1] <= y[1] and (y[1] - y[0], -y[2]) > (x[1] - x[0], -x[2]) for y in spans))
 
     def find_short(self, joined: Texts) -> Iterator[tuple[int, int, int, int, int]]:
         """The places of short items, from word edge to word edge."""
@@ -292,7 +348,8 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Where documents hold benchmark items, or long parts of them, with at most ``EDIT_RATE`` edits per byte.
 
-    Case of A-Z and the kind of white space don't count as edits. Returns the id
+    Case of A-Z, the kind and amount of white space, and the length of ruled
+    lines don't count as edits, nor towards any length named here. Returns the id
     column, ``item_id``, ``start`` and ``end`` (UTF-8 bytes, end exclusive) and
     ``edits``, a row per place; clean documents have none. Where an item isn't whole,
     its parts count if every byte lies in a stretch of ``PART_BYTES`` within the edit
