@@ -41,8 +41,15 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicate_exactly(spark: SparkSession, root: str) -> DataFrame:
-    """Which document stays for every text, against a new digest index of the whole table."""
-    return DigestIndex(spark, unique_name("document_digests")).add(load(spark, root, "documents"))
+    """Which document stays for every text, with the later half of the documents checked against an index of the first."""
+    docs = load(spark, root, "documents")
+    index = DigestIndex(spark, unique_name("document_digests"))
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    first = F.coalesce(F.col("doc_id") <= F.lit(middle).cast("long"), F.lit(False))
+    found = index.add(docs.where(first)).unionByName(index.add(docs.where(~first)))
+    sizes = found.groupBy("text_sha256").agg(F.count("*").alias("documents"))
+    return found.join(sizes, "text_sha256").select(
+        "doc_id", "keep_id", F.col("documents").alias("group_size"), "kept", "text_sha256")
 
 
 def scan_credentials(spark: SparkSession, root: str) -> DataFrame:
