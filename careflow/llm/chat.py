@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from careflow.llm.arrays import sums_before
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # What chat templates in common use take as control strings.
 CONTROL = r"([<\[])(\\*)(\|(?:im_start|im_end|system|user|assistant|endoftext|eot_id)\|>|/?s>|/?INST\]|/?SYS>>)"
@@ -163,20 +165,19 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", learn_role:
         F.col(id_col), "turn", role.alias("role"), text.alias("text"),
         F.concat(F.lit(TURN_START), _escape_role(role), F.lit("\n")).alias("head"), escape(text).alias("body"))
     gathered = pieces.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text", "head", "body"))).alias("turns"))
-    nowhere = F.array().cast("array<struct<start:int,end:int>>")
 
-    def place(seen: Column, turn: Column) -> Column:
-        start = seen["at"] + F.char_length(turn["head"])
-        end = start + F.char_length(turn["body"])
-        span = F.array(F.struct(start.alias("start"), end.alias("end")))
-        return F.struct(
-            (end + len(TURN_END) + 1).alias("at"),
-            F.when(turn["role"] == learn_role, F.concat(seen["spans"], span)).otherwise(seen["spans"]).alias("spans"))
+    def learned(turns: Column) -> Column:
+        lengths = F.transform(turns, lambda t: (
+            F.char_length(t["head"]) + F.char_length(t["body"]) + len(TURN_END) + 1).cast("long"))
+        places = F.zip_with(turns, sums_before(lengths), lambda t, before: F.struct(
+            (before + F.char_length(t["head"])).cast("int").alias("start"),
+            (before + F.char_length(t["head"]) + F.char_length(t["body"])).cast("int").alias("end"), t["role"].alias("role")))
+        return F.transform(F.filter(places, lambda x: x["role"] == learn_role), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
 
     return gathered.select(
         id_col,
         F.array_join(F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(TURN_END + "\n"))), "").alias("formatted"),
-        F.aggregate("turns", F.struct(F.lit(0).alias("at"), nowhere.alias("spans")), place, lambda x: x["spans"]).alias("loss_spans"))
+        learned(F.col("turns")).alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:

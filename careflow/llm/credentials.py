@@ -9,9 +9,10 @@ is reported as well, however often it is repeated there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from careflow.llm.arrays import once, sums_before
 from careflow.llm.storage import stored
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -38,16 +39,16 @@ def matches(text: Column, pattern: str, group: int) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     none = F.array().cast("array<struct<start:long,end:long,value:string>>")
 
-    def step(seen: Column, piece: Column) -> Column:
-        start = seen["at"] + F.char_length(piece["between"])
-        end = start + F.coalesce(F.char_length(piece["whole"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(
-            end.alias("at"),
-            F.when(piece["whole"].isNull(), seen["spans"]).otherwise(F.concat(seen["spans"], F.array(span))).alias("spans"))
+    def placed(found: Column) -> Column:
+        lengths = F.transform(found, lambda x: F.struct(
+            F.char_length(x["between"]).cast("long").alias("between"), F.coalesce(F.char_length(x["whole"]), F.lit(0)).cast("long").alias("whole")))
+        before = sums_before(F.transform(lengths, lambda x: x["between"] + x["whole"]))
+        starts = F.zip_with(lengths, before, lambda x, at: F.struct(
+            (at + x["between"]).alias("start"), (at + x["between"] + x["whole"]).alias("end")))
+        spans = F.zip_with(starts, found, lambda at, x: F.struct(at["start"].alias("start"), at["end"].alias("end"), x["value"].alias("value")))
+        return F.filter(spans, lambda x: x["value"].isNotNull())
 
-    spans = F.aggregate(pieces, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), step, lambda x: x["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    return F.when(text.rlike(pattern), once(pieces, placed)).otherwise(none)
 
 
 def find_credentials(
@@ -72,8 +73,6 @@ def find_credentials(
             F.sha2(x["value"], 256).alias("value_sha256")))
 
     plain = F.concat(*[spans_of(rank, *kind) for rank, kind in enumerate(PATTERNS)])
-    apart = F.filter("candidates", lambda c: ~F.exists(
-        "plain", lambda p: (c["start"] < p["end"]) & (p["start"] < c["end"])))
     scanned = stored(
         docs.select(
             F.col(id_col).alias("id"), F.col(owner_col).cast("string").alias("owner"),
@@ -81,11 +80,20 @@ def find_credentials(
             F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .select("id", "owner", "repository", plain.alias("plain"),
                 spans_of(len(PATTERNS), "live", CANDIDATE, 0, 20).alias("candidates"))
-        .select("id", "owner", "repository", F.concat("plain", apart).alias("spans"))
+        .select("id", "owner", "repository", F.concat("plain", "candidates").alias("spans"), (F.size("candidates") > 0).alias("doubtful"))
         .withColumn("row", F.monotonically_increasing_id()),
         "credentials",
     )
-    spans = scanned.select("row", "owner", "repository", F.explode("spans").alias("span"))
+    found = scanned.select("row", "owner", "repository", "doubtful", F.explode("spans").alias("span"))
+    # A candidate counts where no plain match meets it: none before it reaches into it, and the next one starts behind it.
+    known_span = F.col("span.kind") != "live"
+    forth = Window.partitionBy("row").orderBy("span.start", "span.rank").rowsBetween(Window.unboundedPreceding, -1)
+    back = Window.partitionBy("row").orderBy(F.desc("span.start"), F.desc("span.rank")).rowsBetween(Window.unboundedPreceding, -1)
+    checked = found.where("doubtful").withColumns({
+        "reached": F.max(F.when(known_span, F.col("span.end"))).over(forth), "next": F.min(F.when(known_span, F.col("span.start"))).over(back)})
+    apart = (F.coalesce("reached", F.lit(0)) <= F.col("span.start")) & (F.col("next").isNull() | (F.col("next") >= F.col("span.end")))
+    spans = stored(
+        found.where("NOT doubtful").drop("doubtful").unionByName(checked.where(known_span | apart).drop("doubtful", "reached", "next")), "spans")
     # Three steps, each summing before it shuffles, so that a value found everywhere stays cheap.
     ownership = (
         spans.select(F.col("span.value_sha256").alias("value_sha256"), "owner", "repository").distinct()
