@@ -39,8 +39,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents, in an order that mixes the sources, into shards of nearly equal bytes."""
-    order = [F.xxhash64("doc_id", F.lit(1)), F.col("doc_id")]
+    """Cut the documents, in the order in which the mix has written them, into shards of nearly equal bytes.
+
+    The mix has shuffled the sources and set copies of a document apart. ``docs``
+    must be read from files, which keep that order.
+    """
+    order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     return shards.balanced_shards(docs, N_SHARDS, shards.text_bytes(F.col("text")), order)
 
 
