@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,12 @@ BLANKS = r"[\x20\x09]+"
 SCALE = 1_000_000
 # Windows that a task holds at once to combine equal ones.
 COMBINED_ROWS = 2_000_000
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def _lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with A-Z in lower case, and all other letters as they are."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch["lang"], pc.ascii_lower(batch["text"])], names=["lang", "text"])
 
 
 def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,12 +56,12 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     f``; the row without words counts all words of the language.
     """
     ship_package(docs.sparkSession)
-    pieces = F.explode(F.split(F.translate("text", CAPITALS, SMALL), PIECE_END))
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text")).where("text IS NOT NULL")
     names = [f"word{i}" for i in range(longest)]
     *first, last = names
     leads = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))) for i in range(longest)]
     windows = (
-        docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), pieces.alias("piece"))
+        texts.mapInArrow(_lower, "lang string, text string").select("lang", F.explode(F.split("text", PIECE_END)).alias("piece"))
         .select("lang", F.array_remove(F.split("piece", BLANKS), "").alias("words"))
         .select("lang", F.explode(F.arrays_zip(*[lead.alias(name) for lead, name in zip(leads, names, strict=True)])).alias("window"))
         .select("lang", *[F.coalesce(F.col("window")[name], F.lit("")).alias(name) for name in names])
