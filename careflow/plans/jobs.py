@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careflow import schemas
-from careflow.operators import changes, counts, hierarchy, integrity, ledger, replay, stats
+from careflow.operators import changes, counts, hierarchy, integrity, ledger, replay, stats, synthesis
 from careflow.operators.generate import generate_visits as generate_visit_rows
-from careflow.plans import discovery, legacy, load as loading, records, repair, reports
+from careflow.plans import discovery, legacy, load as loading, records, repair, reports, wards
 from careflow.session import work_dir
 from careflow.sources.store import TableStore
 from careflow.sources.tables import load, load_tables, table_path
@@ -367,6 +367,30 @@ def medication_stock_at_visits(spark: SparkSession, root: str) -> DataFrame:
         records.visit_days(t["patient_visits"], t["visits"]), t["patient_medications"], _stored_events(spark, root)[2])
 
 
+def ward_overview(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """One row for each ward, from raw tables: staff, patients, visits and medications that have run out.
+
+    Leaves the repaired base tables, their quarantines, the new stock, the
+    change log and the overview in ``store``, which must not hold them yet.
+    """
+    store = store or new_store(spark, "wards")
+    repair.repair_base_tables(spark, root, store)
+    kept = {name: store.table(name) for name in schemas.BASE_TABLES}
+    t = load_tables(spark, root, ["dosage_updates", "dosage_requests", "patient_visits", "patient_medications"])
+    events = store.materialize(
+        replay.stock_events(kept["medications"], t["dosage_updates"], t["dosage_requests"]), "stock_events")
+    _append_changes(store, replay.stock_changes(kept["medications"], events))
+    stock = store.materialize(replay.replayed_stock(kept["medications"], events), "medications_next")
+    return store.materialize(wards.ward_overview(kept, t["patient_visits"], t["patient_medications"], stock), "ward_overview")
+
+
+def patient_research_release(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Patients' diagnoses without names or ids, for groups of at least ``k`` patients who look alike."""
+    store = new_store(spark, "release")
+    repair.repair_base_tables(spark, root, store, ["departments", "rooms", "patients", "diagnoses"])
+    return wards.research_release(store.table("patients"), store.table("rooms"), store.table("diagnoses"), k)
+
+
 MEDICATION_CHANGES_LOG_SQL = f"""
 SELECT 'withdrawal' AS source, seq, medication_id, name, dosage_before, dosage_after, change_time
 FROM ({ledger.WITHDRAWAL_AUDIT_LOG_SQL})
@@ -408,3 +432,12 @@ def generate_visits(spark: SparkSession, root: str, n: int = 10, seed: int = 0,
     store.create_table("new_visits", schemas.NEW_VISITS)
     store.append(rows, "new_visits")
     return rows
+
+
+def generate_test_tables(spark: SparkSession, root: str, seed: int = 0, store: TableStore | None = None) -> DataFrame:
+    """Seven made-up base tables that resemble those of ``root``, stored under their schemas and returned as one."""
+    store = store or new_store(spark, "made-up")
+    for name, rows in synthesis.synthetic_tables(load_tables(spark, root, loading.CHECKED_ORDER), seed).items():
+        store.create_table(name, schemas.BASE_TABLES[name])
+        store.append(rows, name)
+    return synthesis.one_frame({name: store.table(name) for name in loading.CHECKED_ORDER})

@@ -55,10 +55,10 @@ def repair_table(rows: DataFrame, name: str, store: TableStore) -> DataFrame:
     return store.materialize(reduce(DataFrame.unionByName, refused), f"{name}_quarantine")
 
 
-def repair_base_tables(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
-    """Repair all base tables, parents first; returns ``(table_name, key_value, reason)`` of each row set aside."""
+def repair_base_tables(spark: SparkSession, root: str, store: TableStore, names: list[str] = CHECKED_ORDER) -> DataFrame:
+    """Repair the base tables, parents first; returns ``(table_name, key_value, reason)`` of each row set aside."""
     return reduce(DataFrame.unionByName, [
         repair_table(load(spark, root, name), name, store).select(
             F.lit(name).alias("table_name"), F.col(schemas.PRIMARY_KEYS[name]).alias("key_value"), "reason")
-        for name in CHECKED_ORDER
+        for name in names
     ])
