@@ -312,7 +312,7 @@ class ItemIndex:
                     yield t, i, begin, begin + n, 0
 
 
-def _blocks(items: Iterable) -> Iterator[list[tuple[int, bytes]]]:
+def item_blocks(items: Iterable) -> Iterator[list[tuple[int, bytes]]]:
     block, size = [], 0
     for item, text in items:
         block.append((item, bytes(text)))
@@ -366,7 +366,7 @@ def benchmark_leaks(
         F.octet_length("text") > 0).distinct()
     schema = f"id {texts.schema['id'].dataType.simpleString()}, item_id long, start long, end long, edits long"
     found = spark.createDataFrame([], schema)
-    for block in _blocks(items.toLocalIterator()):
+    for block in item_blocks(items.toLocalIterator()):
         index = spark.sparkContext.broadcast(ItemIndex(block))
         found = found.unionByName(stored(texts.mapInArrow(_find(index), schema), "leaks"))
     return found.withColumnRenamed("id", id_col)

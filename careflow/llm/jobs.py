@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careflow.llm import collocations, credentials, decontaminate, metric_tree, mixing, near_copies, quality, repeats, shards
+from careflow.llm import (
+    collocations, credentials, decontaminate, metric_tree, mixing, near_copies, quality, repeats, replicas, shards, shared_runs)
 from careflow.llm.digest_index import DigestIndex
 from careflow.session import unique_name
 from careflow.sources.tables import load
@@ -106,3 +107,13 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The phrases of every language whose words belong together most."""
     return collocations.collocations(load(spark, root, "documents"))
+
+
+def find_shared_runs(spark: SparkSession, root: str, min_length: int = 50) -> DataFrame:
+    """Documents that hold a benchmark item or a long unbroken part of one."""
+    return shared_runs.shared_runs(load(spark, root, "documents"), load(spark, root, "benchmark"), min_length)
+
+
+def audit_archive_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Records damaged or missing in one of the archive's two copies, and where to restore them from."""
+    return replicas.audit_copies(load(spark, root, "archive_primary"), load(spark, root, "archive_mirror"))
