@@ -17,20 +17,28 @@ from careflow.llm.storage import stored
 # Bytes of the archive under a node, level by level.
 RANGES = (1 << 16, 1 << 20, 1 << 24, 1 << 28)
 ARCHIVE_BYTES = 1 << 30
+# Ends a record's header, and the record.
+END = "\r\n\r\n"
+NO_DATE = "1970-01-01T00:00:00Z"
 
 
-def warc_records(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Pages as WARC response records, laid out in archives of about ``archive_bytes``.
+def warc_records(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES, date_col: str | None = None) -> DataFrame:
+    """Pages as WARC resource records, laid out in archives of about ``archive_bytes``.
 
     Takes ``page_id``, ``url`` and ``html`` and returns ``archive``, ``offset``, ``page_id`` and
-    ``record``. NULL urls and pages are empty. Repeated rows are records of their own.
+    ``record``. ``date_col`` names the column with the time of capture; without it, or
+    where it is NULL, ``NO_DATE`` is written, as the format demands a date. A NULL url
+    is left out, with line ends in others as percent codes, and a NULL page is empty.
+    Repeated rows are records of their own.
     """
     body = F.coalesce("html", F.lit(""))
+    date = F.coalesce(F.date_format(F.col(date_col), "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(NO_DATE)) if date_col else F.lit(NO_DATE)
+    url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     record = F.concat(
-        F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
+        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
+        F.lit(">\r\nWARC-Date: "), date, F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), url), F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"),
-        F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
+        F.lit(END), body, F.lit(END))
     laid = running_totals(
         pages.select("page_id", record.alias("record")), F.octet_length("record"), [F.col("page_id"), F.xxhash64("record")]
     ).withColumn("archive", F.floor(F.col("before") / archive_bytes))
@@ -48,7 +56,7 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
     Every node has a bounded number of nodes below it.
     """
     leaves = records.groupBy("archive", F.col("offset").alias("node")).agg(
-        F.sha2(F.array_join(F.array_sort(F.collect_list(F.sha2(F.coalesce("record", F.lit("")), 256))), ""), 256).alias("digest"))
+        F.sha2(F.array_join(F.array_sort(F.collect_list(F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit(b"")), 256))), ""), 256).alias("digest"))
     levels = [stored(leaves, "leaves")]
     for below, size in zip((1, *RANGES), (*RANGES, None), strict=True):
         node = F.lit(0).cast("long") if size is None else F.floor(F.col("node") * below / size)
