@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from careflow.plans import jobs
+from careflow import schemas
+from careflow.plans import jobs, reports
 
 from .conftest import data_dir
 
@@ -26,6 +27,21 @@ def test_reports_have_no_products_and_no_python(spark):
         assert "Python" not in text and "ArrowEval" not in text
 
 
+def test_roster_of_a_large_department_takes_little_space(spark, tmp_path):
+    n = 1_500
+    departments = spark.createDataFrame([(1, "Surgery"), (2, "Archive")], schemas.DEPARTMENTS)
+    rooms = spark.range(n).selectExpr("id AS room_id", "CAST(id % 900 AS int) AS room_number", "1L AS department_id").union(
+        spark.createDataFrame([(n, 7, 2), (n + 1, 8, 3), (n + 2, 9, None)], schemas.ROOMS))
+    nurses = spark.range(n).selectExpr(
+        "id AS nurse_id", "concat('last', id) AS last_name", "concat('first', id) AS first_name", "1L AS department_id", "NULL AS supervisor_id")
+    reports.room_nurse_roster_by_department(departments, rooms, nurses).write.parquet(f"{tmp_path}/roster")
+    stored = spark.read.parquet(f"{tmp_path}/roster")
+    assert stored.where("department_id = 1").select("room_id", "nurse_id").distinct().count() == n * n
+    assert stored.count() == n * n + 1
+    assert [tuple(r) for r in stored.where("department_id = 2").collect()] == [(n, 7, 2, None, None, None)]
+    assert sum(f.stat().st_size for f in (tmp_path / "roster").glob("*.parquet")) < n * n
+
+
 def test_link_report_prunes_columns(spark):
     text = plan(jobs.patient_visit_report_linked(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<patient_id:bigint,first_name:string,last_name:string>" in text \
