@@ -24,18 +24,17 @@ def ward_overview(kept: Mapping[str, DataFrame], patient_visits: DataFrame, pati
         .join(kept["visits"], "visit_id"))
     lacking = (
         patient_medications.distinct().join(stock.where("coalesce(dosage, 0) <= 0"), "medication_id").join(wards, "patient_id"))
-    counted = {
-        "rooms": (kept["rooms"], F.count("*")),
-        "nurses": (kept["nurses"], F.count("*")),
-        "patients": (wards, F.count("*")),
-        "visits": (visits, F.count("*")),
-        "visit_minutes": (visits, F.sum("visit_duration")),
-        "lacking": (lacking, F.count("*")),
-    }
+    counted = [
+        (kept["rooms"], [F.count("*").alias("rooms")]),
+        (kept["nurses"], [F.count("*").alias("nurses")]),
+        (wards, [F.count("*").alias("patients")]),
+        (visits, [F.count("*").alias("visits"), F.sum("visit_duration").alias("visit_minutes")]),
+        (lacking, [F.count("*").alias("lacking")]),
+    ]
     overview = kept["departments"].select("department_id", "department_name")
-    for name, (rows, number) in counted.items():
-        overview = overview.join(rows.groupBy("department_id").agg(number.alias(name)), "department_id", "left")
-    return overview.fillna(0, list(counted))
+    for rows, numbers in counted:
+        overview = overview.join(rows.groupBy("department_id").agg(*numbers), "department_id", "left")
+    return overview.fillna(0, overview.columns[2:])
 
 
 def _cleaned(text: str) -> Column:

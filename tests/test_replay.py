@@ -11,6 +11,7 @@ import pytest
 from careflow import schemas
 from careflow.operators import ledger, replay
 from careflow.plans import jobs
+from careflow.session import checkpoint_root
 from careflow.sources.tables import from_rows
 
 from .conftest import bag, data_dir, duck
@@ -110,6 +111,16 @@ def test_one_feed_alone_gives_the_ledger_or_the_merge(spark):
     assert none.count() == 0 and replay.stockouts(none).count() == 0
 
 
+def test_ordered_events_are_kept_in_few_large_pieces(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit, None)
+    checkpoint_root(spark)
+    kept = replay._ordered(spark.range(30_000, numPartitions=7).selectExpr("29999 - id AS id"), ["id"], 3)
+    assert kept.count() <= 6 and spark.conf.get(limit, None) == before
+    parts = kept.mapInArrow(replay._over_packed(lambda batches: batches), "id long, part int").collect()
+    assert [r["id"] for r in sorted(parts, key=lambda r: r["part"])] == list(range(30_000))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stock_jobs_over_whole_tables(spark, folder):
     root = data_dir(folder)
