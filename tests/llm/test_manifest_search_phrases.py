@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,40 @@ def test_collocations_match_brute_force(spark):
     assert collocations.collocations(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize(("longest", "vocabulary"), [(1, 9), (2, 9), (3, 9), (4, 9), (7, 3000)])
+def test_windows_count_every_phrase(monkeypatch, longest, vocabulary):
+    monkeypatch.setattr(collocations, "TOGETHER", 20_000)
+    monkeypatch.setattr(collocations, "COMBINED_ROWS", 50)
+    rng = np.random.default_rng(longest)
+    docs = [(str(rng.choice(["en", "a\nb", ""])), " ".join(f"W{w}" + "." * int(w % 7 == 0) for w in rng.integers(vocabulary, size=60)))
+            for _ in range(150)]
+    docs += [("en", "yes we can " * 40)] * 3
+    expected = Counter()
+    for lang, text in docs:
+        for piece in text.lower().split("."):
+            words = piece.split()
+            expected[lang, ""] += len(words)
+            expected.update((lang, " ".join(words[i:i + k])) for k in range(1, longest + 1) for i in range(len(words) - k + 1))
+    batch = pa.RecordBatch.from_pylist([{"lang": lang, "text": text.encode()} for lang, text in docs])
+    windows = pa.Table.from_batches(collocations._find_windows(longest)([batch]))
+    # Many heads share a key here, as heads of equal hash would.
+    key = pa.array([len(head) * 5 + ord(head[-1]) % 5 for head in windows["head"].to_pylist()])
+    ordered = windows.append_column("key", key).sort_by("key").combine_chunks().to_batches(max_chunksize=17)
+    found = [row for part in collocations._frequent(10)(iter(ordered)) for row in part.to_pylist()]
+    phrases = [(*row["head"].split("\n", 1), row["tail"], row["f"]) for row in found]
+    counts = {(lang, f"{head} {tail}" if tail else head): f for head, lang, tail, f in phrases}
+    assert len(counts) == len(found)
+    assert counts == {phrase: f for phrase, f in expected.items() if f >= 10}
+
+
+def test_windows_are_dealt_out_once(spark):
+    docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
+    plan = collocations.phrase_counts(docs, 3, 10)._jdf.queryExecution().sparkPlan().toString()
+    prepared = collocations.phrase_counts(docs, 3, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+    assert prepared.count("Exchange ") == 1
+
+
 def test_collocation_scores_are_exact_past_64_bits(spark):
     a = 3_000_000_000_000
     row = spark.range(1).select(
